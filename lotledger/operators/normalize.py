@@ -33,12 +33,20 @@ def drop_first(c: Column, n: int) -> Column:
     return F.substring(c, F.lit(n + 1), F.greatest(F.length(c) - n, F.lit(0)))
 
 
-def _steps(df: DataFrame, steps: list[tuple[str, Column]]) -> DataFrame:
-    for name, expr in steps:
-        df = df.withColumn(name, expr)
+def _steps(df: DataFrame, layers: list[list[tuple[str, Column]]]) -> DataFrame:
+    """Add columns layer by layer: one projection per layer, not one per column.
+
+    Columns of a layer may only use columns of earlier layers.
+    """
+    for layer in layers:
+        df = df.withColumns(dict(layer))
     return df
 
 
+def _names(layers) -> list[str]:
+    return [name for layer in layers for name, _ in layer]
+
+
 def _override(value: Column, vendor_name: str) -> Column:
     for (vn, src), dst in R.CATALOG_OVERRIDES.items():
         if vn == vendor_name:
@@ -80,17 +88,13 @@ def apply_catalog_rule(df: DataFrame, raw: str, vendor: str, out: str = "catalog
     mp = F.when(F.lit(False), c2)
     for prefix in R.MILLIPORE_PREFIXES:
         mp = mp.when(c2.startswith(prefix), strip(drop_first(c2, len(prefix))))
-    steps = [
+    steps = [[
         (p + "blank", c.isNull() | c.isin(*blanks)),
         (p + "c2", F.when(c.endswith(R.DISCONTINUED_SUFFIX), strip(chop_end(c, n))).otherwise(c)),
+    ], [
         # Abcam: lower-case; without an 'ab' prefix, 'ab' + int; cut at the first '-'.
         (p + "ab1", F.lower(_override(c2, "Abcam"))),
-        (p + "ab2", F.when(F.col(p + "ab1").startswith("ab"), F.col(p + "ab1"))
-         .otherwise(F.concat(F.lit("ab"), int_text(F.col(p + "ab1"))))),
-        # Cell Signaling Technology: upper-case; unless it ends in S, drop
-        # trailing Bs and take int + 'S'.
         (p + "cst1", F.upper(_override(c2, CST))),
-        (p + "cst1b", rstrip_chars(F.col(p + "cst1"), "B")),
         # Active Motif: listed ids kept; else drop a leading 'am', remove '-', int.
         (p + "am1", F.replace(F.when(F.lower(c2).startswith("am"), drop_first(c2, 2)).otherwise(c2),
                               F.lit("-"), F.lit(""))),
@@ -99,9 +103,15 @@ def apply_catalog_rule(df: DataFrame, raw: str, vendor: str, out: str = "catalog
         (p + "dg1", F.lower(_override(
             F.when(c2.endswith(R.DIAGENODE_TRAILER), chop_end(c2, len(R.DIAGENODE_TRAILER)))
             .otherwise(c2), "Diagenode"))),
-    ]
+    ], [
+        (p + "ab2", F.when(F.col(p + "ab1").startswith("ab"), F.col(p + "ab1"))
+         .otherwise(F.concat(F.lit("ab"), int_text(F.col(p + "ab1"))))),
+        # Cell Signaling Technology: upper-case; unless it ends in S, drop
+        # trailing Bs and take int + 'S'.
+        (p + "cst1b", rstrip_chars(F.col(p + "cst1"), "B")),
+    ]]
     dg1 = F.col(p + "dg1")
-    steps += [
+    steps += [[
         (p + "canon",
          F.when(v == "Abcam", F.substring_index(F.col(p + "ab2"), "-", 1))
          .when(v == CST, F.when(F.col(p + "cst1").endswith("S"), F.col(p + "cst1"))
@@ -113,12 +123,13 @@ def apply_catalog_rule(df: DataFrame, raw: str, vendor: str, out: str = "catalog
              "-", F.try_element_at(_lit_map(R.DIAGENODE_FAMILIES), F.regexp_extract(dg1, pattern, 1)),
              F.regexp_extract(dg1, pattern, 2), F.regexp_extract(dg1, pattern, 3))))
          .otherwise(c2)),
+    ], [
         (p + "err", ~F.col(p + "blank") & (v.isNull() | F.col(p + "canon").isNull())),
-    ]
+    ]]
     df = _steps(df, steps)
     ok = ~F.col(p + "blank") & ~F.col(p + "err")
     df = df.withColumns({out: F.when(ok, nullif_empty(F.col(p + "canon"))), error: F.col(p + "err")})
-    return df.drop(*[name for name, _ in steps])
+    return df.drop(*_names(steps))
 
 
 # ------------------------------------------------------------------- lots
@@ -129,13 +140,13 @@ def apply_lot_rule(df: DataFrame, raw: str, vendor: str, out: str = "lot_number"
     p = f"_{out}_"
     c, v = F.col(raw), F.col(vendor)
     l2 = F.col(p + "l2")
-    steps = [
+    steps = [[
         (p + "blank", c.isNull() | c.isin(*blanks)),
         # A leading 'lot' in any case goes, with the '#'s right after it; no trimming.
         (p + "l2", F.when(F.lower(c).startswith("lot"), lstrip_chars(drop_first(c, 3), "#")).otherwise(c)),
+    ], [
         (p + "u", lstrip_chars(l2, "u")),
-    ]
-    steps += [
+    ], [
         (p + "canon",
          F.when(v == "Abcam", F.when(l2.startswith(R.ABCAM_LOT_PREFIX) | l2.isin(*R.ABCAM_LOT_KEEP), l2)
                 .otherwise(int_text(F.col(p + "u"))))
@@ -143,12 +154,13 @@ def apply_lot_rule(df: DataFrame, raw: str, vendor: str, out: str = "lot_number"
          .when(v == "Diagenode", F.replace(l2, F.lit("-"), F.lit("")))
          .when(v == "Millipore", F.when(l2.startswith("dam"), F.upper(l2)).otherwise(l2))
          .otherwise(l2)),
+    ], [
         (p + "err", ~F.col(p + "blank") & (v.isNull() | F.col(p + "canon").isNull())),
-    ]
+    ]]
     df = _steps(df, steps)
     ok = ~F.col(p + "blank") & ~F.col(p + "err")
     df = df.withColumns({out: F.when(ok, nullif_empty(F.col(p + "canon"))), error: F.col(p + "err")})
-    return df.drop(*[name for name, _ in steps])
+    return df.drop(*_names(steps))
 
 
 # ---------------------------------------------------------------- targets
@@ -209,14 +221,14 @@ def apply_reagent_amount_rule(df: DataFrame, raw: str, prefix: str = "reagent_",
     p = f"_{prefix}a_"
     r, s = F.col(raw), F.col(p + "s")
     mg, ug, ul = F.col(p + "mg"), F.col(p + "ug"), F.col(p + "ul")
-    df = _steps(df, [
+    df = _steps(df, [[
         (p + "blank", r.isNull() | r.isin(*R.REAGENT_AMOUNT_BLANKS)),
-        (p + "s", F.replace(strip_chars(r, "~"), F.lit(" "), F.lit(""))),
-        (p + "mg", s.contains("micrograms")), (p + "ug", s.contains("ug")), (p + "ul", s.contains("ul")),
+        (p + "s", F.replace(strip_chars(r, "~"), F.lit(" "), F.lit("")))], [
+        (p + "mg", s.contains("micrograms")), (p + "ug", s.contains("ug")), (p + "ul", s.contains("ul"))], [
         (p + "rest", F.when(mg, chop_end(s, len("micrograms"))).when(ug | ul, chop_end(s, 2))),
-        (p + "unit", F.when(mg | ug, F.lit("ug")).when(ul, F.lit("ul"))),
+        (p + "unit", F.when(mg | ug, F.lit("ug")).when(ul, F.lit("ul")))], [
         (p + "err", ~F.col(p + "blank") & (F.col(p + "unit").isNull()
-                                          | (mg & ~is_number_text(F.col(p + "rest"))))),
+                                          | (mg & ~is_number_text(F.col(p + "rest")))))],
     ])
     return _finish_amount(df, p, prefix, error)
 
@@ -231,15 +243,15 @@ def apply_bead_amount_rule(df: DataFrame, raw: str, prefix: str = "beads_",
         cleaned = F.replace(cleaned, F.lit(noise), F.lit(""))
     comma, ul = F.col(p + "comma"), F.col(p + "ul")
     no_commas = F.replace(s, F.lit(","), F.lit(""))
-    df = _steps(df, [
+    df = _steps(df, [[
         (p + "blank", r.isNull() | r.isin(*R.BEAD_AMOUNT_BLANKS)),
-        (p + "s", F.replace(cleaned, F.lit(" "), F.lit(""))),
-        (p + "comma", s.contains(",")), (p + "ul", s.contains("ul")),
+        (p + "s", F.replace(cleaned, F.lit(" "), F.lit("")))], [
+        (p + "comma", s.contains(",")), (p + "ul", s.contains("ul"))], [
         (p + "rest", F.when(comma, int_text(no_commas)).when(ul, chop_end(s, 2))),
+        (p + "unit", F.when(comma, F.lit("count")).when(ul, F.lit("ul")))], [
         (p + "ok", F.when(comma, F.col(p + "rest").isNotNull())
-         .when(ul, is_number_text(F.col(p + "rest"))).otherwise(F.lit(False))),
-        (p + "unit", F.when(comma, F.lit("count")).when(ul, F.lit("ul"))),
-        (p + "err", ~F.col(p + "blank") & ~F.col(p + "ok")),
+         .when(ul, is_number_text(F.col(p + "rest"))).otherwise(F.lit(False)))], [
+        (p + "err", ~F.col(p + "blank") & ~F.col(p + "ok"))],
     ])
     return _finish_amount(df, p, prefix, error)
 
@@ -250,17 +262,17 @@ def apply_chromatin_amount_rule(df: DataFrame, raw: str, prefix: str = "chromati
     p = f"_{prefix}a_"
     r, s = F.col(raw), F.col(p + "s")
     mg, mc, ug, ng = F.col(p + "mg"), F.col(p + "mc"), F.col(p + "ug"), F.col(p + "ng")
-    df = _steps(df, [
+    df = _steps(df, [[
         (p + "blank", r.isNull() | r.isin(*R.CHROMATIN_AMOUNT_BLANKS)),
-        (p + "s", F.replace(F.replace(F.lower(r), F.lit(" "), F.lit("")), F.lit("to"), F.lit("-"))),
+        (p + "s", F.replace(F.replace(F.lower(r), F.lit(" "), F.lit("")), F.lit("to"), F.lit("-")))], [
         (p + "mg", s.contains("micrograms")), (p + "mc", s.contains("millioncells")),
-        (p + "ug", s.contains("ug")), (p + "ng", s.contains("ng")),
+        (p + "ug", s.contains("ug")), (p + "ng", s.contains("ng"))], [
         (p + "rest", F.when(mg, strip(chop_end(s, len("micrograms"))))
          .when(mc, strip(chop_end(s, len("millioncells")))).when(ug | ng, chop_end(s, 2))),
         (p + "unit", F.when(mg, F.lit("ug")).when(mc, F.lit("million cells"))
-         .when(ug, F.lit("ug")).when(ng, F.lit("ng"))),
+         .when(ug, F.lit("ug")).when(ng, F.lit("ng")))], [
         (p + "err", ~F.col(p + "blank") & (F.col(p + "unit").isNull()
-                                          | (mg & ~is_number_text(F.col(p + "rest"))))),
+                                          | (mg & ~is_number_text(F.col(p + "rest")))))],
     ])
     return _finish_amount(df, p, prefix, error)
 
