@@ -53,13 +53,39 @@ def attach_product_validations(usage: DataFrame, by_product: DataFrame) -> DataF
     return usage.join(by_product, PRODUCT, "left")
 
 
+def usage_groups(samples: DataFrame, cohort: str = R.DEFAULT_COHORT) -> DataFrame:
+    """One row per distinct five-key tuple (NULLs kept): sample count and cohort use.
+
+    This is the only aggregation over samples the summary needs: usage
+    counts, cohort lots and the products to look up all derive from it, so
+    samples are shuffled once (and a hot product is pre-aggregated per task).
+    """
+    is_cohort = F.coalesce(F.col("sample_name") == cohort, F.lit(False))
+    return samples.groupBy(*USAGE_KEYS).agg(F.count(F.lit(1)).alias("n_experiments"),
+                                            F.max(is_cohort).alias("cohort_any"))
+
+
+def products_in_use(groups: DataFrame) -> DataFrame:
+    return groups.dropna(subset=PRODUCT).select(*PRODUCT).distinct()
+
+
+def reagent_summary_from_groups(groups: DataFrame, citations: DataFrame, counts: DataFrame) -> DataFrame:
+    """Flagship report from usage groups, product citations and validation counts."""
+    usage = groups.dropna(subset=USAGE_KEYS).select(*USAGE_KEYS, "n_experiments")
+    cohort = groups.where(F.col("cohort_any")).dropna(subset=LOT).select(*LOT).distinct()
+    flagged = flag_cohort_usage(usage, cohort)
+    return _attach_rest(flagged, citations, counts)
+
+
 def reagent_summary(samples: DataFrame, citations: DataFrame, tests: DataFrame,
                     cohort: str = R.DEFAULT_COHORT) -> DataFrame:
     """Flagship report over clean samples, product citations and validation tests."""
-    usage = usage_counts(samples)
-    flagged = flag_cohort_usage(usage, cohort_lots(samples, cohort))
+    return reagent_summary_from_groups(usage_groups(samples, cohort), citations,
+                                       validation_counts(tests))
+
+
+def _attach_rest(flagged: DataFrame, citations: DataFrame, counts: DataFrame) -> DataFrame:
     cited = attach_citations(flagged, citations)
-    counts = validation_counts(tests)
     with_lots = attach_lot_validations(cited, pivot_validations_by_lot(counts, prefix="lot_"))
     full = attach_product_validations(with_lots, pivot_validations_by_product(counts, prefix="product_"))
     return full.select(*SUMMARY_COLUMNS)

@@ -8,17 +8,25 @@ from pyspark.sql import functions as F
 from lotledger import rules as R
 from lotledger.operators import summary as SM
 from lotledger.operators import validations as V
-from lotledger.plans.citations import sample_citations_and_quarantine
+from lotledger.operators.citations import parsed_search_pages, product_citations
 from lotledger.plans.samples import clean_sample_table
 from lotledger.plans.validations import validation_table
 from lotledger.schemas import LOT
+from lotledger.session import materialize
+from lotledger.sources.tables import read_capture
 
 
 def reagent_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per experiment, target and lot: usage, cohort use, citations, validation matrices."""
-    clean = clean_sample_table(spark, data_dir)
-    citations, _ = sample_citations_and_quarantine(spark, data_dir, clean)
-    return SM.reagent_summary(clean, citations, validation_table(spark, data_dir))
+    groups = materialize(spark, SM.usage_groups(clean_sample_table(spark, data_dir)), "usage-groups")
+    citations, _ = product_citations(SM.products_in_use(groups),
+                                     parsed_search_pages(read_capture(spark, data_dir, "citation_search_pages")))
+    return SM.reagent_summary_from_groups(groups, citations, validation_counts_table(spark, data_dir))
+
+
+def validation_counts_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation counts written once, for jobs that read them in several branches."""
+    return materialize(spark, V.validation_counts(validation_table(spark, data_dir)), "validation-counts")
 
 
 def usage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,13 +47,13 @@ def top_products_by_target(spark: SparkSession, data_dir: str) -> DataFrame:
 def unvalidated_used_lots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lots in use without a counted validation test."""
     return SM.unvalidated_used_lots(clean_sample_table(spark, data_dir),
-                                    V.validation_counts(validation_table(spark, data_dir)))
+                                    validation_counts_table(spark, data_dir))
 
 
 def sample_validation_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each accepted sample's lot and product fared in validation."""
     return SM.sample_validation_status(clean_sample_table(spark, data_dir),
-                                       V.validation_counts(validation_table(spark, data_dir)))
+                                       validation_counts_table(spark, data_dir))
 
 
 def lot_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

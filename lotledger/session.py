@@ -78,6 +78,9 @@ def work_root(spark: SparkSession) -> str:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         configured = jdir.get() if jdir.isDefined() else None
     if configured:
+        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+        if not jdir.isDefined():
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
@@ -91,3 +94,17 @@ def work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the work root for one run of one job."""
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(spark: SparkSession, df, label: str):
+    """Write a (small, derived) table once to the shared work folder and read it back.
+
+    Used where several branches of one job consume the same aggregate: the
+    optimizer would otherwise push each branch's filters into its own copy
+    of the aggregate and compute the expensive input several times. The
+    written table also cuts the lineage, so a lost executor does not replay
+    the whole job.
+    """
+    path = new_work_dir(spark, label)
+    df.write.mode("error").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
