@@ -13,7 +13,7 @@ functions, so building the attribute map of a sample needs no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotledger.functions.text import WS, strip
@@ -108,3 +108,32 @@ def widen_attributes(latest: DataFrame, keys: list[str], names: dict | None = No
     amap = F.col("attributes")
     return mapped.select("sample_id", *[F.try_element_at(amap, F.lit(k)).alias(names.get(k, k))
                                         for k in keys])
+
+
+def attribute_changes(records: DataFrame) -> DataFrame:
+    """Attribute values that differ between consecutive distinct captures of a sample.
+
+    Captures of a sample are ordered by time (equal times are copies of one
+    record, so the body digest only makes the order total). A capture whose
+    body equals the previous one is skipped, which makes its predecessor's
+    body the one to compare with. Records are parsed to attribute maps before
+    the shuffle, so only the maps and a 32-byte digest move, never the long
+    free-text bodies. Rows: (sample_id, changed_at, key, old_value, new_value)
+    for every key present in either capture whose value differs; an absent
+    key reads as NULL.
+    """
+    parsed = with_attribute_map(records.select(
+        "sample_id", "captured_at", "body", F.sha2(F.col("body"), 256).alias("digest"))).drop("body")
+    order = Window.partitionBy("sample_id").orderBy("captured_at", "digest")
+    paired = parsed.select(
+        "sample_id", "captured_at", "digest", "attributes",
+        F.lag("digest").over(order).alias("prev_digest"),
+        F.lag("attributes").over(order).alias("prev_attributes"))
+    changed = paired.where(F.col("prev_digest").isNotNull() & (F.col("digest") != F.col("prev_digest")))
+    keys = F.array_union(F.map_keys("prev_attributes"), F.map_keys("attributes"))
+    per_key = changed.select("sample_id", F.col("captured_at").alias("changed_at"),
+                             "prev_attributes", "attributes", F.explode(keys).alias("key"))
+    old = F.try_element_at(F.col("prev_attributes"), F.col("key"))
+    new = F.try_element_at(F.col("attributes"), F.col("key"))
+    return per_key.where(~old.eqNullSafe(new)).select(
+        "sample_id", "changed_at", "key", old.alias("old_value"), new.alias("new_value"))

@@ -177,3 +177,9 @@ def carry_forward_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     filled = normalize.carry_forward_amounts(clean, "order_key")
     return filled.select("sample_id", "beads_amount", "beads_value", "beads_unit",
                          "chromatin_amount", "chromatin_value", "chromatin_unit")
+
+
+def sample_attribute_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attribute values that changed between consecutive distinct captures of each sample."""
+    from lotledger.operators.attributes import attribute_changes
+    return attribute_changes(read_capture(spark, data_dir, "sample_records"))
