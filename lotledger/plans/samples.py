@@ -59,15 +59,17 @@ def _attr(key: str):
     return F.try_element_at(F.col("attributes"), F.lit(key))
 
 
-def flag_samples(raw: DataFrame) -> DataFrame:
+def flag_samples(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Apply every cleaning rule to raw samples; keep an ``errors`` array per row.
 
+    ``keep`` names extra input columns to carry through unchanged.
+
     The vendor is normalised first; catalogue id and lot use the canonical
     vendor. Rule entries read 'rule=raw value'; a sample with no capture
     gets 'missing_capture='.
     """
     staged = raw.select(
-        "sample_id", "sample_name", "center", "experiment",
+        "sample_id", "sample_name", "center", "experiment", *keep,
         F.col("attributes").isNull().alias("_missing"),
         *[_attr(k).alias(f"_sex{i}") for i, k in enumerate(SEX_KEYS)],
         _attr(VENDOR_KEY).alias("raw_vendor"), _attr(CATALOG_KEY).alias("raw_catalog_id"),
