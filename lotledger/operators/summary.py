@@ -138,12 +138,17 @@ def sample_validation_status(samples: DataFrame, counts: DataFrame) -> DataFrame
 
 
 def lot_near_duplicates(lots: DataFrame) -> DataFrame:
-    """Distinct lots of one product whose lot numbers differ only by white space or case."""
+    """Distinct lots of one product whose lot numbers differ only by white space or case.
+
+    The distinct lots are counted per (product, folded lot) with a window, so
+    the inputs are scanned once; a self-join would compute them twice.
+    """
+    from pyspark.sql import Window
     distinct = lots.dropna(subset=LOT).select(*LOT).distinct().withColumn(
         "folded", F.upper(F.regexp_replace("lot_number", "\\s+", "")))
-    groups = distinct.groupBy(*PRODUCT, "folded").agg(F.count(F.lit(1)).alias("n_variants"))
-    return (distinct.join(groups.where(F.col("n_variants") > 1), [*PRODUCT, "folded"])
-            .select(*LOT, "folded", "n_variants"))
+    group = Window.partitionBy(*PRODUCT, "folded")
+    counted = distinct.withColumn("n_variants", F.count(F.lit(1)).over(group))
+    return counted.where(F.col("n_variants") > 1).select(*LOT, "folded", "n_variants")
 
 
 def lot_reuse_across_centers(samples: DataFrame) -> DataFrame:

@@ -185,3 +185,42 @@ def sample_attribute_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribute values that changed between consecutive distinct captures of each sample."""
     from lotledger.operators.attributes import attribute_changes
     return attribute_changes(read_capture(spark, data_dir, "sample_records"))
+
+
+# Reference SQL (DuckDB or any SQL engine, tables registered under their names)
+# for the bookkeeping queries whose result plain SQL states exactly.
+
+CHIP_SAMPLE_INDEX_SQL = """
+SELECT sample_id, sample_name, experiment, na_accession, center
+FROM sample_listing
+WHERE experiment IS NULL OR experiment NOT IN (
+    'Bisulfite-Seq', 'Digital genomic footprinting', 'DNase hypersensitivity', 'Exon array',
+    'Expression array', 'Genotyping array', 'MeDIP-Seq', 'MRE-Seq', 'mRNA-Seq', 'RRBS', 'smRNA-Seq',
+    'TAB-Seq', 'Whole genome sequencing')
+"""
+
+LATEST_SAMPLE_CAPTURES_SQL = """
+SELECT sample_id, captured_at, body, n_captures
+FROM (SELECT sample_id, captured_at, body,
+             count(*) OVER (PARTITION BY sample_id) AS n_captures,
+             row_number() OVER (PARTITION BY sample_id ORDER BY captured_at DESC, body DESC) AS rn
+      FROM sample_records) AS ranked
+WHERE rn = 1
+"""
+
+MISSING_SAMPLE_CAPTURES_SQL = """
+SELECT DISTINCT l.sample_id, l.sample_name, l.experiment, l.center
+FROM sample_listing AS l
+WHERE (l.experiment IS NULL OR l.experiment NOT IN (
+        'Bisulfite-Seq', 'Digital genomic footprinting', 'DNase hypersensitivity', 'Exon array',
+        'Expression array', 'Genotyping array', 'MeDIP-Seq', 'MRE-Seq', 'mRNA-Seq', 'RRBS', 'smRNA-Seq',
+        'TAB-Seq', 'Whole genome sequencing'))
+  AND NOT EXISTS (SELECT 1 FROM sample_records AS r WHERE r.sample_id = l.sample_id)
+"""
+
+ORPHAN_SAMPLE_CAPTURES_SQL = """
+SELECT r.sample_id, CAST(count(*) AS BIGINT) AS n_captures, max(r.captured_at) AS last_captured_at
+FROM sample_records AS r
+WHERE NOT EXISTS (SELECT 1 FROM sample_listing AS l WHERE l.sample_id = r.sample_id)
+GROUP BY r.sample_id
+"""

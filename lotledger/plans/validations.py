@@ -66,3 +66,15 @@ def validation_page_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     manifest, _ = V.validation_page_manifest(read_capture(spark, data_dir, "validation_index"),
                                              _pages(spark, data_dir))
     return manifest
+
+
+# Reference SQL for the newest capture per page (tables registered under their names).
+LATEST_VALIDATION_CAPTURES_SQL = """
+SELECT crawl_id, page_no, capture_id, captured_at, body, n_captures
+FROM (SELECT crawl_id, page_no, capture_id, captured_at, body,
+             count(*) OVER (PARTITION BY crawl_id, page_no) AS n_captures,
+             row_number() OVER (PARTITION BY crawl_id, page_no
+                                ORDER BY captured_at DESC, capture_id DESC) AS rn
+      FROM validation_pages) AS ranked
+WHERE rn = 1
+"""
