@@ -16,6 +16,7 @@ from lotledger import rules as R
 from lotledger.operators import captures, normalize
 from lotledger.operators.attributes import with_attribute_map
 from lotledger.operators.quality import collect_errors, enforce_rules, error_entry
+from lotledger.sources.stages import publish
 from lotledger.sources.tables import read_capture, read_sample_index
 
 # Attribute keys read by the cleaning rules.
@@ -49,12 +50,17 @@ def raw_samples_from(listing: DataFrame, records: DataFrame) -> DataFrame:
         "sample_id", "sample_name", "experiment", "na_accession", "center", "attributes")
 
 
-def raw_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw sample table: listed ChIP samples with all characteristic attributes."""
+def raw_sample_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw samples as a plan, for jobs that build on them."""
     return raw_samples_from(read_sample_index(spark, data_dir),
                             read_capture(spark, data_dir, "sample_records"))
 
 
+def raw_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw sample table: listed ChIP samples with all characteristic attributes, written once."""
+    return publish(spark, "raw-samples", raw_sample_table(spark, data_dir))
+
+
 def _attr(key: str):
     return F.try_element_at(F.col("attributes"), F.lit(key))
 
@@ -118,25 +124,26 @@ def clean_samples_from(raw: DataFrame, on_error: str = "quarantine"):
 
 
 def clean_sample_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted samples only (rule breakers are quarantined, not fatal)."""
-    clean, _ = clean_samples_from(raw_samples(spark, data_dir))
+    """Accepted samples only (rule breakers are quarantined, not fatal), as a plan."""
+    clean, _ = clean_samples_from(raw_sample_table(spark, data_dir))
     return clean
 
 
 def clean_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Canonical sample table of accepted ChIP samples."""
-    return clean_sample_table(spark, data_dir)
+    """Canonical sample table of accepted ChIP samples, written with its quarantine."""
+    clean, rejected = clean_samples_from(raw_sample_table(spark, data_dir))
+    return publish(spark, "clean-samples", clean, quarantine=rejected)
 
 
 def quarantined_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Samples rejected by the cleaning rules with their sorted 'rule=value' entries."""
-    _, rejected = clean_samples_from(raw_samples(spark, data_dir))
+    _, rejected = clean_samples_from(raw_sample_table(spark, data_dir))
     return rejected
 
 
 def sample_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per rule: samples failing it and distinct offending raw values."""
-    _, rejected = clean_samples_from(raw_samples(spark, data_dir))
+    _, rejected = clean_samples_from(raw_sample_table(spark, data_dir))
     entries = rejected.select("sample_id", F.explode("errors").alias("entry"))
     parts = entries.select("sample_id", F.substring_index("entry", "=", 1).alias("rule"),
                            F.expr("substr(entry, instr(entry, '=') + 1)").alias("raw_value"))

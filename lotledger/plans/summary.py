@@ -10,9 +10,10 @@ from lotledger.operators import summary as SM
 from lotledger.operators import validations as V
 from lotledger.operators.citations import parsed_search_pages, product_citations
 from lotledger.plans.samples import clean_sample_table
-from lotledger.plans.validations import validation_table
+from lotledger.plans.validations import validation_test_table
 from lotledger.schemas import LOT
 from lotledger.session import materialize
+from lotledger.sources.stages import publish
 from lotledger.sources.tables import read_capture
 
 
@@ -21,12 +22,13 @@ def reagent_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = materialize(spark, SM.usage_groups(clean_sample_table(spark, data_dir)), "usage-groups")
     citations, _ = product_citations(SM.products_in_use(groups),
                                      parsed_search_pages(read_capture(spark, data_dir, "citation_search_pages")))
-    return SM.reagent_summary_from_groups(groups, citations, validation_counts_table(spark, data_dir))
+    summary = SM.reagent_summary_from_groups(groups, citations, validation_counts_table(spark, data_dir))
+    return publish(spark, "reagent-summary", summary)
 
 
 def validation_counts_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation counts written once, for jobs that read them in several branches."""
-    return materialize(spark, V.validation_counts(validation_table(spark, data_dir)), "validation-counts")
+    return materialize(spark, V.validation_counts(validation_test_table(spark, data_dir)), "validation-counts")
 
 
 def usage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +61,7 @@ def sample_validation_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def lot_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Canonical lots of one product that differ only by white space or case."""
     lots = clean_sample_table(spark, data_dir).select(*LOT).unionByName(
-        validation_table(spark, data_dir).select(*LOT))
+        validation_test_table(spark, data_dir).select(*LOT))
     return SM.lot_near_duplicates(lots)
 
 

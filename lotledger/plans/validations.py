@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotledger.operators import captures
 from lotledger.operators import validations as V
+from lotledger.sources.stages import publish
 from lotledger.sources.tables import read_capture
 
 
@@ -23,15 +25,30 @@ def validation_table_and_quarantine(spark: SparkSession, data_dir: str):
     return V.validation_table_from(latest.select("capture_id", "crawl_id", "page_no", "body"))
 
 
-def validation_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All tests of the newest capture of each page, with canonical lot keys."""
+def validation_test_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation tests as a plan, for jobs that build on them."""
     tests, _ = validation_table_and_quarantine(spark, data_dir)
     return tests
 
 
+def validation_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All tests of the newest capture of each page, with canonical lot keys.
+
+    Written with the pages whose header breaks a rule, the page numbers the
+    index advertises but no capture covers, and the index pages without a
+    readable total.
+    """
+    tests, rejected = validation_table_and_quarantine(spark, data_dir)
+    manifest, bad_index = V.validation_page_manifest(read_capture(spark, data_dir, "validation_index"),
+                                                     _pages(spark, data_dir))
+    return publish(spark, "validation-table", tests, quarantine=rejected,
+                   extra={"uncaptured_pages": manifest.where(~F.col("captured")),
+                          "index_quarantine": bad_index})
+
+
 def validation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tests per lot, method and result."""
-    return V.validation_counts(validation_table(spark, data_dir))
+    return V.validation_counts(validation_test_table(spark, data_dir))
 
 
 def pivot_validations_by_lot(spark: SparkSession, data_dir: str) -> DataFrame:

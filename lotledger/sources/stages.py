@@ -73,3 +73,21 @@ def ensure_stage(spark: SparkSession, stage_dir: str, build, schema: T.StructTyp
         return spark.read.text(path)
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(path)
+
+
+def publish(spark: SparkSession, label: str, table: DataFrame,
+            quarantine: DataFrame | None = None, extra: dict | None = None) -> DataFrame:
+    """Write a job's output table (and its quarantine and any side tables) and return it read back.
+
+    The tables go to a new folder under the shared work root, each committed
+    through its marker. The returned DataFrame reads the written table, so
+    downstream steps start from stored data rather than replaying the job.
+    """
+    from lotledger.session import new_work_dir
+    root = new_work_dir(spark, label)
+    if quarantine is not None:
+        write_stage_once(spark, f"{root}/quarantine", quarantine)
+    for name, df in (extra or {}).items():
+        write_stage_once(spark, f"{root}/{name}", df)
+    path = write_stage_once(spark, f"{root}/table", table)
+    return spark.read.schema(table.schema).parquet(path)
