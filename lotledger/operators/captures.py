@@ -48,13 +48,18 @@ def latest_search_pages(pages: DataFrame) -> DataFrame:
                           count_as=None)
 
 
-def chip_sample_index(listing: DataFrame, skip_assays=R.NON_CHIP_ASSAYS) -> DataFrame:
-    """Listed samples of ChIP or unknown assay, five columns, bag semantics.
+def exclude_assays(index: DataFrame, assays=R.NON_CHIP_ASSAYS, column: str = "experiment") -> DataFrame:
+    """Drop rows of the given assays; rows with no assay are kept.
 
-    NULL experiments are kept explicitly: NOT IN alone would drop them.
+    NULL assays are kept explicitly: NOT IN alone would drop them.
     """
-    exp = F.col("experiment")
-    return listing.where(exp.isNull() | ~exp.isin(*skip_assays)).select(
+    exp = F.col(column)
+    return index.where(exp.isNull() | ~exp.isin(*assays))
+
+
+def chip_sample_index(listing: DataFrame, skip_assays=R.NON_CHIP_ASSAYS) -> DataFrame:
+    """Listed samples of ChIP or unknown assay, five columns, bag semantics."""
+    return exclude_assays(listing, skip_assays).select(
         "sample_id", "sample_name", "experiment", "na_accession", "center")
 
 

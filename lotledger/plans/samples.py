@@ -45,11 +45,19 @@ def raw_samples_from(listing: DataFrame, records: DataFrame) -> DataFrame:
     """
     index = captures.distinct_samples(captures.chip_sample_index(listing))
     latest = captures.latest_sample_captures(records).select("sample_id", "body")
-    joined = index.join(latest, "sample_id", "left")
-    return with_attribute_map(joined).select(
+    return with_attribute_map(attach_attributes(index, latest)).select(
         "sample_id", "sample_name", "experiment", "na_accession", "center", "attributes")
 
 
+def attach_attributes(index: DataFrame, per_sample: DataFrame) -> DataFrame:
+    """Left equi-join of the sample index with per-sample records or attributes on sample_id.
+
+    Joining before parsing means only listed ChIP samples are parsed; a
+    listed sample without a capture keeps NULL columns.
+    """
+    return index.join(per_sample, "sample_id", "left")
+
+
 def raw_sample_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw samples as a plan, for jobs that build on them."""
     return raw_samples_from(read_sample_index(spark, data_dir),
@@ -109,6 +117,11 @@ CLEAN_COLUMNS = ["sample_id", "sample_name", "sex", "center", "experiment", "pro
                  "chromatin_value", "chromatin_unit"]
 
 
+def project_clean_samples(df: DataFrame, *extra: str) -> DataFrame:
+    """Keep the published clean-sample columns, in their order (plus any extra columns named)."""
+    return df.select(*CLEAN_COLUMNS, *extra)
+
+
 def clean_samples_from(raw: DataFrame, on_error: str = "quarantine"):
     """Canonical sample table.
 
@@ -116,7 +129,7 @@ def clean_samples_from(raw: DataFrame, on_error: str = "quarantine"):
     holds (sample_id, errors); on_error='fail' returns the clean table and
     stops the job at the first rejected sample.
     """
-    flagged = flag_samples(raw).select(*CLEAN_COLUMNS, "errors")
+    flagged = project_clean_samples(flag_samples(raw), "errors")
     if on_error == "fail":
         return enforce_rules(flagged, "fail", label="sample")
     accepted, rejected = enforce_rules(flagged, "quarantine")
