@@ -9,7 +9,7 @@ no further shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger import rules as R
@@ -35,7 +35,16 @@ SAMPLE_RULES = ("vendor", "catalog_id", "lot_number", "protocol", "reagent_amoun
                 "beads_amount", "chromatin_amount", "missing_capture")
 
 
-def raw_samples_from(listing: DataFrame, records: DataFrame) -> DataFrame:
+RELEASE_LINE = "(?m)^[ \\t]*!Sample_status = Public on ([0-9]{4}-[0-9]{2}-[0-9]{2})"
+
+
+def release_date(body) -> Column:
+    """Public release date from a record's '!Sample_status = Public on YYYY-MM-DD' line, else NULL."""
+    body = F.col(body) if isinstance(body, str) else body
+    return F.try_to_date(F.regexp_extract(body, RELEASE_LINE, 1), "yyyy-MM-dd")
+
+
+def raw_samples_from(listing: DataFrame, records: DataFrame, with_release: bool = False) -> DataFrame:
     """One row per listed ChIP sample with the attribute map of its newest record.
 
     Non-ChIP assays are dropped before any record is parsed, and records of
@@ -45,8 +54,9 @@ def raw_samples_from(listing: DataFrame, records: DataFrame) -> DataFrame:
     """
     index = captures.distinct_samples(captures.chip_sample_index(listing))
     latest = captures.latest_sample_captures(records).select("sample_id", "body")
+    release = [release_date("body").alias("public_on")] if with_release else []
     return with_attribute_map(attach_attributes(index, latest)).select(
-        "sample_id", "sample_name", "experiment", "na_accession", "center", "attributes")
+        "sample_id", "sample_name", "experiment", "na_accession", "center", "attributes", *release)
 
 
 def attach_attributes(index: DataFrame, per_sample: DataFrame) -> DataFrame:

@@ -134,13 +134,12 @@ def canonical_lot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lot_first_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """First public release date among the samples of each lot."""
-    clean = S.clean_sample_table(spark, data_dir)
-    latest = captures.latest_sample_captures(read_capture(spark, data_dir, "sample_records"))
-    released = latest.select("sample_id", F.try_to_date(F.regexp_extract(
-        "body", "(?m)^[ \\t]*!Sample_status = Public on ([0-9]{4}-[0-9]{2}-[0-9]{2})", 1),
-        "yyyy-MM-dd").alias("public_on"))
-    joined = clean.dropna(subset=["vendor", "catalog_id", "lot_number"]).select(
-        "sample_id", "vendor", "catalog_id", "lot_number").join(released, "sample_id", "left")
+    # The release date is read from the same newest record the cleaning uses,
+    # so the records are shuffled once.
+    raw = S.raw_samples_from(read_sample_index(spark, data_dir),
+                             read_capture(spark, data_dir, "sample_records"), with_release=True)
+    accepted = S.flag_samples(raw, keep=("public_on",)).where(F.size("errors") == 0)
+    joined = accepted.dropna(subset=["vendor", "catalog_id", "lot_number"])
     return joined.groupBy("vendor", "catalog_id", "lot_number").agg(
         F.min("public_on").alias("first_public"), F.count(F.lit(1)).alias("n_samples"))
 
