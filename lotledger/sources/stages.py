@@ -77,17 +77,51 @@ def ensure_stage(spark: SparkSession, stage_dir: str, build, schema: T.StructTyp
 
 def publish(spark: SparkSession, label: str, table: DataFrame,
             quarantine: DataFrame | None = None, extra: dict | None = None) -> DataFrame:
-    """Write a job's output table (and its quarantine and any side tables) and return it read back.
-
-    The tables go to a new folder under the shared work root, each committed
-    through its marker. The returned DataFrame reads the written table, so
-    downstream steps start from stored data rather than replaying the job.
+    """Write a job's output table (with its quarantine and any side tables); return it read back.
+
+    The table and its quarantine usually come from one flagged plan. They are
+    written in one job as a single dataset partitioned by an ``accepted``
+    flag, each side packed in its own struct column. The two branches share
+    their scans and shuffles (Spark reuses identical exchanges within a
+    query), so the job's input is read and shuffled once, and the written
+    sides are read back with partition pruning. The returned DataFrame reads
+    the written table, so later steps start from stored data rather than
+    replaying the job.
     """
+    from pyspark.sql import functions as F
+
     from lotledger.session import new_work_dir
     root = new_work_dir(spark, label)
-    if quarantine is not None:
-        write_stage_once(spark, f"{root}/quarantine", quarantine)
     for name, df in (extra or {}).items():
         write_stage_once(spark, f"{root}/{name}", df)
-    path = write_stage_once(spark, f"{root}/table", table)
-    return spark.read.schema(table.schema).parquet(path)
+    if quarantine is None:
+        path = write_stage_once(spark, f"{root}/table", table)
+        return spark.read.schema(table.schema).parquet(path)
+    t_type, q_type = table.schema, quarantine.schema
+    kept = table.select(F.struct(*table.columns).alias("row"),
+                        F.lit(None).cast(q_type).alias("rejected"), F.lit(True).alias("accepted"))
+    dropped = quarantine.select(F.lit(None).cast(t_type).alias("row"),
+                                F.struct(*quarantine.columns).alias("rejected"),
+                                F.lit(False).alias("accepted"))
+
+    def write(path):
+        kept.unionByName(dropped).write.mode("error").partitionBy("accepted").parquet(path)
+    path = write_once(spark, f"{root}/table", write)
+    return read_published(spark, path, t_type, q_type)
+
+
+def read_published(spark: SparkSession, path: str, table_type: T.StructType,
+                   quarantine_type: T.StructType, side: str = "table") -> DataFrame:
+    """One side of a table written by ``publish`` with a quarantine.
+
+    Read with the declared schema, so a side with no rows (no partition
+    folder) reads as empty; the filter on the partition column prunes the
+    other side's files.
+    """
+    from pyspark.sql import functions as F
+    schema = T.StructType([T.StructField("row", table_type), T.StructField("rejected", quarantine_type),
+                           T.StructField("accepted", T.BooleanType())])
+    df = spark.read.schema(schema).parquet(path)
+    if side == "table":
+        return df.where(F.col("accepted")).select("row.*")
+    return df.where(~F.col("accepted")).select("rejected.*")
