@@ -117,37 +117,45 @@ def _land(spark, df, landing, n_files, wave):
             df.where(bucket == i).coalesce(1).write.parquet(f"{landing}/file-{i:03d}")
 
 
-def _stream_twice(spark, df, start):
+def _stream_twice(spark, df, start, compact=None):
     landing = new_work_dir(spark, "test-landing")
     out_dir = new_work_dir(spark, "test-stream")
     for wave in (0, 1):
         _land(spark, df, landing, 4, wave)
         start(f"{landing}/*", out_dir).awaitTermination()
+        if compact is not None and wave == 0:
+            # Fold the first wave into a snapshot; the second wave's batches come on top of it.
+            assert compact(spark, out_dir) is not None
     return out_dir
 
 
 def test_stream_latest_sample_captures_survives_restart(spark, sf0001):
     records = read_capture(spark, sf0001, "sample_records")
-    # The second wave repeats every row of the first: late copies must still count.
+    # Captures of one sample fall into different files and waves, so older ones can arrive late.
     out_dir = _stream_twice(spark, records, lambda src, out: jobs.start_latest_sample_captures(
-        spark, src, out, max_files=1))
+        spark, src, out, max_files=1), compact=jobs.compact_latest_sample_captures)
     got = jobs.read_latest_sample_captures(spark, out_dir).collect()
     want = samples.latest_sample_captures(spark, sf0001).collect()
     assert sorted(map(_key, got)) == sorted(map(_key, want))
+    jobs.compact_latest_sample_captures(spark, out_dir)
+    again = jobs.read_latest_sample_captures(spark, out_dir).collect()
+    assert sorted(map(_key, again)) == sorted(map(_key, want))
 
 
 def test_stream_usage_counts_equal_batch(spark, sf0001):
     from lotledger.plans.summary import usage_counts
     listing = read_sample_index(spark, sf0001)
     out_dir = _stream_twice(spark, read_capture(spark, sf0001, "sample_records"),
-                            lambda src, out: jobs.start_usage_counts(spark, listing, src, out, max_files=2))
+                            lambda src, out: jobs.start_usage_counts(spark, listing, src, out, max_files=2),
+                            compact=jobs.compact_usage_counts)
     got = jobs.read_usage_counts(spark, out_dir).collect()
     assert sorted(map(_key, got)) == sorted(map(_key, usage_counts(spark, sf0001).collect()))
 
 
 def test_stream_validation_tests_equal_batch(spark, sf0001):
     out_dir = _stream_twice(spark, read_capture(spark, sf0001, "validation_pages"),
-                            lambda src, out: jobs.start_validation_tests(spark, src, out, max_files=2))
+                            lambda src, out: jobs.start_validation_tests(spark, src, out, max_files=2),
+                            compact=jobs.compact_validation_tests)
     tests, rejected = validations.validation_table_and_quarantine(spark, sf0001)
     got = jobs.read_validation_tests(spark, out_dir).collect()
     assert sorted(map(_key, got)) == sorted(map(_key, tests.collect()))
