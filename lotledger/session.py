@@ -49,11 +49,13 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (idempotent per context).
 
     Jobs that run Python over captured pages (mapInArrow) need the markup
-    helpers on every executor; on a cluster this is what --py-files does.
+    helpers on every executor. On a cluster the package is deployed with the
+    application (``--py-files``) and nothing is done here; in local mode the
+    package is zipped once into a private folder and added to the context.
     """
     sc = spark.sparkContext
     key = id(sc._jsc)
-    if key in _SHIPPED:
+    if key in _SHIPPED or not sc.master.startswith("local"):
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     out_dir = tempfile.mkdtemp(prefix="lotledger-pkg-")
