@@ -74,3 +74,37 @@ def test_analytics_against_python(spark, sf001):
                 for i, (n, v, c) in enumerate(sorted(items)[:10])}
     got_top = {tuple(r) for r in summary.top_products_by_target(spark, sf001).collect()}
     assert got_top == want_top
+
+
+def test_reagent_summary_against_python(spark, sf001):
+    from lotledger.plans.citations import sample_citations
+    from lotledger.plans.validations import validation_test_table
+    from lotledger.schemas import MATRIX_CELLS, USAGE_KEYS
+    clean = samples.clean_sample_table(spark, sf001).collect()
+    tests = validation_test_table(spark, sf001).collect()
+    cites = {(r.vendor, r.catalog_id): r.n_citations for r in sample_citations(spark, sf001).collect()}
+    usage = Counter(tuple(r[k] for k in USAGE_KEYS) for r in clean
+                    if all(r[k] is not None for k in USAGE_KEYS))
+    cohort = {tuple(r[k] for k in LOT) for r in clean if r.sample_name == "H9 cell line"}
+    lot_cells, product_cells = {}, {}
+    for t in tests:
+        if any(t[k] is None for k in ("target", "vendor", "catalog_id", "lot_number", "method")):
+            continue
+        cell = (t.method, t.result if t.result is not None else "Unknown")
+        lot = (t.vendor, t.catalog_id, t.lot_number)
+        lot_cells.setdefault(lot, Counter())[cell] += 1
+        product_cells.setdefault(lot[:2], Counter())[cell] += 1
+    want = set()
+    for key, n in usage.items():
+        lot, product = key[2:], key[2:4]
+        row = list(key) + [lot in cohort, n, cites.get(product)]
+        for cells, k in ((lot_cells, lot), (product_cells, product)):
+            block = cells.get(k)
+            row += [None if block is None else block[(m, r)] for m, r, _ in MATRIX_CELLS]
+        want.add(tuple(row))
+    got = {tuple(r) for r in summary.reagent_summary(spark, sf001).collect()}
+    assert got == want
+    for r in got:
+        lot_block, product_block = r[8:17], r[17:26]
+        if lot_block[0] is not None:
+            assert all(a <= b for a, b in zip(lot_block, product_block))
