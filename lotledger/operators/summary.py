@@ -189,3 +189,25 @@ def approx_top_lots(samples: DataFrame, min_share: float = 0.01) -> DataFrame:
     total = used.agg(F.count(F.lit(1)).alias("_n")).withColumn("_one", F.lit(1))
     return (per.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
             .where(F.col("est_samples") >= F.col("_n") * min_share).select(*LOT, "est_samples"))
+
+
+def lot_validation_coverage(samples: DataFrame, counts: DataFrame) -> DataFrame:
+    """Per experiment: accepted samples, and how many use a lot / product with a passed test.
+
+    The passed lots and products are distinct key sets; each sample meets
+    them in a left join (AQE broadcasts them when small and splits a hot
+    product's partition otherwise), then one partial + final aggregation
+    per experiment.
+    """
+    passed = counts.where((F.col("result") == "Passed") & (F.col("n_tests") > 0))
+    lots = passed.select(*LOT).distinct().withColumn("_lot_ok", F.lit(True))
+    products = passed.select(*PRODUCT).distinct().withColumn("_product_ok", F.lit(True))
+    flagged = (samples.where(F.col("experiment").isNotNull()).select("experiment", *LOT)
+               .join(lots, LOT, "left").join(products, PRODUCT, "left"))
+    out = flagged.groupBy("experiment").agg(
+        F.count(F.lit(1)).alias("n_samples"),
+        F.count(F.col("_lot_ok")).alias("n_lot_passed"),
+        F.count(F.col("_product_ok")).alias("n_product_passed"))
+    return out.select("experiment", "n_samples", "n_lot_passed", "n_product_passed",
+                      (F.col("n_lot_passed") / F.col("n_samples")).alias("lot_share"),
+                      (F.col("n_product_passed") / F.col("n_samples")).alias("product_share"))

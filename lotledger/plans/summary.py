@@ -83,3 +83,9 @@ def approx_distinct_lots_by_vendor(spark: SparkSession, data_dir: str) -> DataFr
 def approx_top_lots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lots with at least 1% of the samples that name a full lot."""
     return SM.approx_top_lots(clean_sample_table(spark, data_dir))
+
+
+def lot_validation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per experiment, the share of accepted samples whose lot, or product, passed a validation test."""
+    return SM.lot_validation_coverage(clean_sample_table(spark, data_dir),
+                                      validation_counts_table(spark, data_dir))

@@ -108,3 +108,25 @@ def test_reagent_summary_against_python(spark, sf001):
         lot_block, product_block = r[8:17], r[17:26]
         if lot_block[0] is not None:
             assert all(a <= b for a, b in zip(lot_block, product_block))
+
+
+def test_lot_validation_coverage_against_python(spark, sf001):
+    from lotledger.plans.validations import validation_test_table
+    clean = samples.clean_sample_table(spark, sf001).collect()
+    passed = [t for t in validation_test_table(spark, sf001).collect()
+              if t.result == "Passed" and t.target is not None and t.method is not None
+              and all(t[k] is not None for k in LOT)]
+    lots = {tuple(t[k] for k in LOT) for t in passed}
+    products = {k[:2] for k in lots}
+    want = {}
+    for r in clean:
+        if r.experiment is None:
+            continue
+        key = tuple(r[k] for k in LOT)
+        n = want.setdefault(r.experiment, [0, 0, 0])
+        n[0] += 1
+        n[1] += key in lots
+        n[2] += key[:2] in products
+    got = {r.experiment: [r.n_samples, r.n_lot_passed, r.n_product_passed]
+           for r in summary.lot_validation_coverage(spark, sf001).collect()}
+    assert got == want
