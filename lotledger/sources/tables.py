@@ -68,9 +68,12 @@ def read_curated_list_csv(spark: SparkSession, path: str) -> DataFrame:
 CSV_WRITE_OPTIONS = {"header": "true", "escape": '"', "quoteAll": "false",
                      "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                      "emptyValue": '""', "nullValue": ""}
+# On read, an unquoted empty field comes back as the null marker and a quoted
+# one as the empty value; the two must differ, or '' would read as NULL. The
+# marker is a lone NUL character, which the writer never emits for text.
 CSV_READ_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true",
                     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-                    "emptyValue": "", "nullValue": "", "mode": "FAILFAST"}
+                    "emptyValue": "", "nullValue": "\u0000", "mode": "FAILFAST"}
 
 
 def write_stage(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "error") -> None:

@@ -45,3 +45,16 @@ def test_versions_commit_in_sequence(spark):
         raise AssertionError("a stale writer must not commit")
     except RuntimeError:
         pass
+
+
+def test_csv_stage_round_trip_keeps_text_exactly(spark):
+    from lotledger.sources.tables import read_stage, write_stage
+    # Made-up values for the test: padding, line breaks, quotes, commas, empty and NULL.
+    rows = [("GSM1", " 2", "a\nb"), ("GSM2", "q\"uote", "x,y"), ("GSM3", None, "  "),
+            ("GSM4", "", "\r\n"), ("GSM5", "0042", None)]
+    df = spark.createDataFrame(rows, "sample_id string, lot_number string, note string")
+    for fmt in ("csv", "parquet"):
+        path = new_work_dir(spark, f"test-stage-{fmt}")
+        write_stage(df, path, fmt)
+        back = read_stage(spark, path, df.schema, fmt)
+        assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str), fmt
