@@ -46,9 +46,15 @@ VALIDATION_PARTS = {"tests": VALIDATION_TABLE, "quarantine": PAGE_QUARANTINE, "c
 
 
 def _newer(batch: DataFrame, stored: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """Batch rows whose (order...) tuple is greater than the stored one, or whose key is new."""
+    """Batch rows whose (order...) tuple is greater than the stored one, or whose key is new.
+
+    The stored rows are first narrowed to the batch's keys with a left semi
+    join, whose small right side can be broadcast; a batch then scans the
+    stored table but does not shuffle it.
+    """
     b = batch.alias("b")
-    s = stored.select(*keys, F.struct(*order).alias("_stored")).alias("s")
+    touched = stored.join(batch.select(*keys), keys, "left_semi")
+    s = touched.select(*keys, F.struct(*order).alias("_stored")).alias("s")
     joined = b.join(s, keys, "left")
     return joined.where(F.col("_stored").isNull() | (F.struct(*[F.col(f"b.{c}") for c in order])
                                                       > F.col("_stored"))).drop("_stored")
