@@ -39,7 +39,11 @@ def validation_table_from(latest_pages: DataFrame, on_error: str = "quarantine")
     A page whose header breaks a vendor, catalogue or lot rule is rejected
     with all its tests. Returns (tests, rejected pages) in quarantine mode.
     """
-    parsed = parse_validation_pages(latest_pages)
+    return validation_table_from_parsed(parse_validation_pages(latest_pages), on_error)
+
+
+def validation_table_from_parsed(parsed: DataFrame, on_error: str = "quarantine"):
+    """``validation_table_from`` over pages already parsed by ``parse_validation_pages``."""
     keyed = normalize.apply_lot_key_rules(
         parsed.withColumnsRenamed({"vendor": "raw_vendor", "catalog_id": "raw_catalog_id",
                                    "lot_number": "raw_lot"}),

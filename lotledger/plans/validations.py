@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from lotledger.operators import captures
 from lotledger.operators import validations as V
+from lotledger.operators.pages import parse_validation_pages
+from lotledger.session import materialize
 from lotledger.sources.stages import publish
 from lotledger.sources.tables import read_capture
 
@@ -38,7 +40,12 @@ def validation_table(spark: SparkSession, data_dir: str) -> DataFrame:
     index advertises but no capture covers, and the index pages without a
     readable total.
     """
-    tests, rejected = validation_table_and_quarantine(spark, data_dir)
+    # The pages are parsed once and written; the table and its quarantine are
+    # both read from that copy, so the Python parser never runs twice.
+    latest = captures.latest_validation_captures(_pages(spark, data_dir))
+    parsed = materialize(spark, parse_validation_pages(
+        latest.select("capture_id", "crawl_id", "page_no", "body")), "parsed-validation-pages")
+    tests, rejected = V.validation_table_from_parsed(parsed)
     manifest, bad_index = V.validation_page_manifest(read_capture(spark, data_dir, "validation_index"),
                                                      _pages(spark, data_dir))
     return publish(spark, "validation-table", tests, quarantine=rejected,
