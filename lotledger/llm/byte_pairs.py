@@ -138,7 +138,7 @@ class Vocabulary:
         ids = np.empty(int(counts.sum()), np.int32)
         ids[firsts[single]] = self.ids[found[single]]
         if len(other):
-            ids[_ranges(firsts[other], sizes)] = np.array(self.pool, np.int32)[_ranges(places >> 32, sizes)]
+            ids[tb.ranges(firsts[other], sizes)] = np.array(self.pool, np.int32)[tb.ranges(places >> 32, sizes)]
         return counts, ids
 
     def _places(self, keys: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -160,13 +160,7 @@ class Vocabulary:
     def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Bytes of the tokens in a row, and how many each has."""
         lengths = self.lengths[ids]
-        return self.bytes[_ranges(self.starts[ids], lengths)], lengths
-
-
-def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """All positions of the ranges, one range after the other."""
-    shift = starts - (np.cumsum(lengths) - lengths)
-    return np.repeat(shift, lengths) + np.arange(int(lengths.sum()))
+        return self.bytes[tb.ranges(self.starts[ids], lengths)], lengths
 
 
 def _token_keys(tokens: list[bytes]) -> np.ndarray:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.llm import byte_pairs, decontaminate, near_duplicates, toxicity
+from lotledger.llm import byte_pairs, decontaminate, near_duplicates, suffix_dedup, toxicity
 from lotledger.session import ship_package
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -59,3 +59,14 @@ def token_round_trip(spark: SparkSession, data_dir: str, vocabulary_dir: str | N
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                           F.sha2(byte_pairs.decode(vocabulary, F.col("ids")), 256).alias("decoded_sha256"))
+
+
+def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document an earlier document already has, and a digest of the rest."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    cut = F.col("removed")
+    return suffix_dedup.remove_repeats(spark, docs).select(
+        "doc_id", cut["n_bytes"].alias("n_bytes"),
+        (cut["n_bytes"] - F.octet_length(cut["kept"])).alias("n_removed"),
+        F.expr("cast(size(removed.spans) div 2 as bigint)").alias("n_spans"),
+        F.sha2(cut["kept"], 256).alias("kept_sha256"))

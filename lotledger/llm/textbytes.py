@@ -149,3 +149,9 @@ def distinct_per_text(hashes: np.ndarray, doc: np.ndarray):
     if len(keys):
         keys = keys[np.concatenate([[True], keys[1:] != keys[:-1]])]
     return (keys >> np.uint64(52)).astype(np.int64), keys & np.uint64((1 << 52) - 1)
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All positions of the ranges, one range after the other."""
+    shift = starts - (np.cumsum(lengths) - lengths)
+    return np.repeat(shift, lengths) + np.arange(int(lengths.sum()))

@@ -26,10 +26,10 @@ TRAINING_ROWS = 12_000
 GRAM_BYTES = (4, 5, 6)
 FEATURE_BITS = 18
 #: Features in fewer training texts than this say nothing reliable and stay at 0.
-MIN_TEXTS = 3
+MIN_TEXTS = 8
 #: Features whose log-count ratio is nearer to 0 than this are left out.
-MIN_RATIO = 1.0
-PENALTY = 0.02
+MIN_RATIO = 1.5
+PENALTY = 1.0
 
 _FOLD = tb.LOWER.copy()
 _FOLD[[b for b in range(128) if not chr(b).isalpha()]] = 32
@@ -116,7 +116,8 @@ def fit_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> Tox
     none = np.zeros(1 << FEATURE_BITS, np.float32)
     if not texts.all():
         return ToxicityModel(none, 30.0 if texts[1] else -30.0)
-    ratio = np.log((counts[1] + 0.5) / (texts[1] + 1)) - np.log((counts[0] + 0.5) / (texts[0] + 1))
+    share = texts / texts.sum()
+    ratio = np.log((counts[1] + share[1]) / texts[1]) - np.log((counts[0] + share[0]) / texts[0])
     wanted = (counts.sum(0) >= MIN_TEXTS) & (np.abs(ratio) >= MIN_RATIO)
     shared = spark.sparkContext.broadcast(wanted)
     got = sample.mapInArrow(_selected_features(shared), "label int, features binary").collect()
