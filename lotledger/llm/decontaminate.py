@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lotledger.llm import textbytes as tb
+from lotledger.llm.suffix_automaton import SuffixAutomaton
 from lotledger.session import materialize
 
 WINDOW_WORDS = 10
@@ -29,18 +30,17 @@ _TABLE_BITS = 22
 HITS = "struct<n_words:bigint,runs:array<bigint>,items:array<string>>"
 
 
-class ItemAutomaton:
+class ItemAutomaton(SuffixAutomaton):
     """Suffix automaton over the word hashes of test items."""
 
     def __init__(self, items: list[tuple[str, np.ndarray]], window: int):
-        self.window, self.next, self.link, self.length = window, [{}], [-1], [0]
+        super().__init__()
+        self.window = window
         self.items: dict[int, set[str]] = {}
         self.whole: dict[int, dict[int, set[str]]] = {}
         items = [(name, hashes.tolist()) for name, hashes in items if len(hashes)]
         for _, hashes in items:
-            last = 0
-            for word in hashes:
-                last = self._extend(last, word)
+            self.add(hashes)
         for name, hashes in items:
             for _, state, matched in self.stream(hashes):
                 if matched >= window:
@@ -54,41 +54,6 @@ class ItemAutomaton:
             self.known[_slot(hashes)] = True
             self.pairs[_slot(_pair(hashes))] = True
 
-    def _extend(self, last: int, word: int) -> int:
-        nxt, link, length = self.next, self.link, self.length
-        known = nxt[last].get(word)
-        if known is not None and length[known] == length[last] + 1:
-            return known
-        if known is None:
-            state = self._state({}, -1, length[last] + 1)
-            p = last
-            while p != -1 and word not in nxt[p]:
-                nxt[p][word] = state
-                p = link[p]
-            if p == -1:
-                link[state] = 0
-                return state
-        else:
-            state, p = None, last
-        q = nxt[p][word]
-        if length[q] != length[p] + 1:
-            copy = self._state(dict(nxt[q]), link[q], length[p] + 1)
-            link[q] = copy
-            while p != -1 and nxt[p].get(word) == q:
-                nxt[p][word] = copy
-                p = link[p]
-            q = copy
-        if state is None:
-            return q
-        link[state] = q
-        return state
-
-    def _state(self, following: dict, link: int, length: int) -> int:
-        self.next.append(following)
-        self.link.append(link)
-        self.length.append(length)
-        return len(self.next) - 1
-
     def _window_state(self, state: int) -> int:
         while self.length[self.link[state]] >= self.window:
             state = self.link[state]

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.llm import byte_pairs, decontaminate, near_duplicates, suffix_dedup, toxicity
+from lotledger.llm import (byte_pairs, decontaminate, language, near_duplicates, phrases, suffix_dedup,
+                           toxicity)
 from lotledger.session import ship_package
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -70,3 +71,20 @@ def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
         (cut["n_bytes"] - F.octet_length(cut["kept"])).alias("n_removed"),
         F.expr("cast(size(removed.spans) div 2 as bigint)").alias("n_spans"),
         F.sha2(cut["kept"], 256).alias("kept_sha256"))
+
+
+def recurring_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document lie in passages that recur, and a digest of the others."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return phrases.remove_recurring_passages(spark, docs).select(
+        "doc_id", "removed.n_words", "removed.n_removed", F.sha2("removed.kept", 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, by a model that never saw the held-out fifth."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = _checksum("doc_id") % 5 == 0
+    model = language.fit_languages(docs.where(~held_out))
+    found = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"),
+                        language.predict_language(spark, model, F.col("text")).alias("found"))
+    return found.select("doc_id", "held_out", "found.lang_pred", "found.score")

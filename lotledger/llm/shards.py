@@ -56,7 +56,7 @@ def unpack(packs: pa.ChunkedArray):
                 yield from stream
 
 
-def key_rows(shard: int, keys: np.ndarray, buckets: int) -> pa.Table:
+def key_rows(shard: int, keys: np.ndarray, buckets: int, width: int = 5) -> pa.Table:
     """Rows (bucket, shard, keys): each distinct key once, or twice if it is there more often."""
     keys = np.sort(keys)
     again = np.concatenate([[False], keys[1:] == keys[:-1]]) if len(keys) else np.zeros(0, bool)
@@ -68,50 +68,54 @@ def key_rows(shard: int, keys: np.ndarray, buckets: int) -> pa.Table:
     bounds = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
     return pa.table({"bucket": pa.array(bucket[bounds[:-1]], pa.int32()),
                      "shard": pa.array(np.full(len(bounds) - 1, shard), pa.int32()),
-                     "keys": pa.array([short_keys(keys[a:b]).tobytes() for a, b in zip(bounds, bounds[1:])],
+                     "keys": pa.array([short_keys(keys[a:b], width).tobytes() for a, b in zip(bounds, bounds[1:])],
                                       pa.binary())})
 
 
-def short_keys(keys: np.ndarray) -> np.ndarray:
-    """High 40 bits of the keys, as five bytes each."""
-    return np.ascontiguousarray(keys.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :5])
+def short_keys(keys: np.ndarray, width: int) -> np.ndarray:
+    """The first ``width`` of the eight bytes of each key, highest first."""
+    return np.ascontiguousarray(keys.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :width])
 
 
-def long_keys(data: bytes) -> np.ndarray:
-    """Keys from their high 40 bits; the low bits are 0."""
-    out = np.zeros((len(data) // 5, 8), np.uint8)
-    out[:, :5] = np.frombuffer(data, np.uint8).reshape(-1, 5)
+def long_keys(data: bytes, width: int) -> np.ndarray:
+    """Keys from their first bytes; the others are 0."""
+    out = np.zeros((len(data) // width, 8), np.uint8)
+    out[:, :width] = np.frombuffer(data, np.uint8).reshape(-1, width)
     return out.reshape(-1).view(">u8").astype(np.uint64)
 
 
 KEY_ROWS = "bucket int, shard int, keys binary"
 
 
-def repeated_keys(rows: DataFrame) -> DataFrame:
-    """(shard, keys) of the keys that occur at least twice in all shards together."""
+def repeated_keys(rows: DataFrame, width: int = 5) -> DataFrame:
+    """(shard, keys) of the keys that occur at least twice in all shards together.
+
+    Keys of five bytes may rarely seem repeated when they are not, which will
+    do to choose candidates. Eight bytes decide.
+    """
     def run(table: pa.Table) -> pa.Table:
-        parts = [long_keys(k.as_py()) for k in table.column("keys")]
+        parts = [long_keys(k.as_py(), width) for k in table.column("keys")]
         keys = np.concatenate(parts)
         ordered = np.sort(keys)
         repeated = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
-        out = [np.unique(p[held_in(p, repeated)]) for p in parts]
+        out = [np.unique(p[held_in(p, repeated, width)]) for p in parts]
         return pa.table({"shard": table.column("shard"),
-                         "keys": pa.array([short_keys(k).tobytes() for k in out], pa.binary())})
+                         "keys": pa.array([short_keys(k, width).tobytes() for k in out], pa.binary())})
     return rows.groupBy("bucket").applyInArrow(run, "shard int, keys binary")
 
 
-def held_in(keys: np.ndarray, ordered: np.ndarray) -> np.ndarray:
-    """Which keys (by their high 40 bits) are among the ordered distinct ones."""
+def held_in(keys: np.ndarray, ordered: np.ndarray, width: int = 5) -> np.ndarray:
+    """Which keys (by their first bytes) are among the ordered distinct ones."""
     if not len(ordered):
         return np.zeros(len(keys), bool)
-    keys = keys & np.uint64(0xFFFFFFFFFF000000)
+    keys = keys & np.uint64((1 << 64) - (1 << (64 - 8 * width)))
     at = np.minimum(np.searchsorted(ordered, keys), len(ordered) - 1)
     return ordered[at] == keys
 
 
-def gathered_keys(packs: pa.ChunkedArray) -> np.ndarray:
+def gathered_keys(packs: pa.ChunkedArray, width: int = 5) -> np.ndarray:
     """The ordered distinct keys that ``repeated_keys`` returned to one shard."""
-    return np.unique(np.concatenate([np.zeros(0, np.uint64), *(long_keys(k.as_py()) for k in packs if k.is_valid)]))
+    return np.unique(np.concatenate([np.zeros(0, np.uint64), *(long_keys(k.as_py(), width) for k in packs if k.is_valid)]))
 
 
 def least_in_windows(values: np.ndarray, size: int) -> np.ndarray:
@@ -125,6 +129,30 @@ def least_in_windows(values: np.ndarray, size: int) -> np.ndarray:
     return values if span == size else np.minimum(values[:span - size], values[size - span:])
 
 
+def _window_least(hashes: np.ndarray, bounds: np.ndarray, gram: int, window: int):
+    """Least gram hash of every window, which windows lie in one text, and where such stretches start and end."""
+    least = least_in_windows(hashes, window - gram + 1)
+    first, count = bounds[:-1], np.maximum(np.diff(bounds) - window + 1, 0)
+    first, count = first[count > 0], count[count > 0]
+    edge, steps = np.zeros(len(least) + 1, bool), np.zeros(len(least) + 1, np.int8)
+    edge[first] = edge[first + count] = True
+    np.add.at(steps, first, 1)
+    np.add.at(steps, first + count, -1)
+    return least, np.cumsum(steps, dtype=np.int8)[:-1] > 0, edge
+
+
+def anchor_hashes(hashes: np.ndarray, bounds: np.ndarray, gram: int, window: int) -> np.ndarray:
+    """Hashes of all grams that are the least of some window, once for each place."""
+    least, inside, _ = _window_least(hashes, bounds, gram, window)
+    if not inside.any():
+        return hashes[:0]
+    span = window - gram
+    over = ~np.concatenate([np.zeros(span, np.uint64), np.where(inside, least, 0).astype(np.uint64),
+                            np.zeros(span, np.uint64)])
+    highest = ~least_in_windows(over, span + 1)
+    return hashes[:len(highest)][hashes[:len(highest)] == highest[:len(hashes)]]
+
+
 def anchored_runs(hashes: np.ndarray, bounds: np.ndarray, gram: int, window: int):
     """Runs of neighbouring windows of one text that share their least gram hash.
 
@@ -132,17 +160,7 @@ def anchored_runs(hashes: np.ndarray, bounds: np.ndarray, gram: int, window: int
     ranges of symbols. Equal windows have equal least hashes, wherever they
     lie. Returns the runs' first windows, lengths, keys and text numbers.
     """
-    least = least_in_windows(hashes, window - gram + 1)
-    first, count = bounds[:-1], np.maximum(np.diff(bounds) - window + 1, 0)
-    inside = np.zeros(len(least) + 1, bool)
-    edge = np.zeros(len(least) + 1, bool)
-    some = count > 0
-    edge[first[some]] = True
-    edge[(first + count)[some]] = True
-    steps = np.zeros(len(least) + 1, np.int8)
-    np.add.at(steps, first[some], 1)
-    np.add.at(steps, (first + count)[some], -1)
-    inside = np.cumsum(steps, dtype=np.int8)[:-1] > 0
+    least, inside, edge = _window_least(hashes, bounds, gram, window)
     edge[1:-1] |= least[1:] != least[:-1]
     edge[:1] = True
     starts = np.flatnonzero(edge[:-1])
