@@ -7,12 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.llm import (byte_pairs, decontaminate, language, near_duplicates, phrases, suffix_dedup,
-                           toxicity)
+from lotledger.llm import (byte_pairs, decontaminate, edited_counts, language, link_trust, near_duplicates,
+                           neighbours, phrases, suffix_dedup, toxicity)
 from lotledger.session import ship_package
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 TOXIC_FROM = 0.7
+#: E-mail addresses and IPv4 addresses, which are masked before training.
+CONTACT = r"[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9.-]{1,255}\.[A-Za-z]{2,24}|\b(?:[0-9]{1,3}\.){3}[0-9]{1,3}\b"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,6 +26,10 @@ def _checksum(column: str):
     return F.crc32(F.col(column).cast("string"))
 
 
+def _vocabulary(spark: SparkSession, folder: str | None):
+    return byte_pairs.read_vocabulary(spark, os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+
+
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents hold passages of the benchmark, how many words of them, and of which items."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -53,8 +59,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str, vocabulary_dir: str | None = None) -> DataFrame:
     """Token count and digests of the ids and of the decoded bytes of every document."""
-    path = os.path.join(vocabulary_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
-    vocabulary = byte_pairs.read_vocabulary(spark, path)
+    vocabulary = _vocabulary(spark, vocabulary_dir)
     docs = read_table(spark, data_dir, "documents")
     encoded = docs.select("doc_id", byte_pairs.encode(vocabulary, F.col("text")).alias("ids"))
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
@@ -88,3 +93,19 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     found = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"),
                         language.predict_language(spark, model, F.col("text")).alias("found"))
     return found.select("doc_id", "held_out", "found.lang_pred", "found.score")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth one."""
+    return neighbours.nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, 20)
+
+
+def masked_token_counts(spark: SparkSession, data_dir: str, vocabulary_dir: str | None = None) -> DataFrame:
+    """Tokens of every document before and after its e-mail and IP addresses are masked."""
+    counts = edited_counts.counts_after_edits(_vocabulary(spark, vocabulary_dir), F.col("text"), CONTACT, "[contact]")
+    return read_table(spark, data_dir, "documents").select("doc_id", counts.alias("counts")).select("doc_id", "counts.*")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's address is allowed, by rule or by its host's links."""
+    return link_trust.judge_urls(spark, spark.read.parquet(f"{data_dir}/pages.parquet"))
