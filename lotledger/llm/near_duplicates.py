@@ -9,9 +9,10 @@ of the sets. Documents that agree on all bins of a band are compared.
 
 Work on large groups stays linear. Documents with equal sets are one class.
 In each group of classes that share a band, all are compared with the group's
-smallest one. Only groups that still hold several components afterwards are
-compared further, by their sketches within a task, and by whole sets if these
-look alike. No link is given up to save work.
+smallest one. Groups that still hold several components afterwards go through
+a task, in blocks, which compares the components' members: first by sketch,
+then, if these look alike, by whole sets. Only links that join components come
+out. No link is given up to save work.
 """
 
 from __future__ import annotations
@@ -112,46 +113,67 @@ def _linked(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(np.concatenate(out) if out else np.zeros(0, bool))
 
 
-def _confirmed(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+def _confirmed(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs (a, b) of document ids whose texts are linked."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.join(wanted, "doc_id").select("doc_id", "text")
+    texts = texts.join(wanted, "doc_id").select("doc_id", "text")
     return (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("left")), "a")
             .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("right")), "b")
             .where(_linked("left", "right")).select("a", "b"))
 
 
-def _alike_in_group(batch: pa.Table) -> pa.Table:
-    """Pairs of different components whose sketches look alike, of two blocks of one group."""
-    def column(name, side):
-        return batch.column(name).to_numpy()[side]
+def _links_in_group(batch: pa.Table) -> pa.Table:
+    """Links that join components, among the classes of two blocks of one group.
+
+    Sketches choose the pairs, whole sets decide. A pair is left to the first
+    band that it shares. Pairs that a link found here has joined are done.
+    """
     sketches = np.array([np.frombuffer(s, np.uint8) for s in batch.column("sketch").to_pylist()])
+    rep, component = batch.column("rep").to_numpy(), batch.column("component").to_numpy().copy()
     left = batch.column("left").to_numpy(zero_copy_only=False)
     right = batch.column("right").to_numpy(zero_copy_only=False)
-    others, found = sketches[right], []
+    place, one_block = batch.column("place")[0].as_py(), bool((left & right).any())
+    parts = [(doc + first, elements) for first, offsets, data in tb.text_chunks(batch.column("text"))
+             for doc, elements in [_shingle_sets(data, offsets)]]
+    doc, elements = (np.concatenate(x) for x in zip(*parts))
+    bounds = np.searchsorted(doc, np.arange(len(rep) + 1))
+    sizes, links = np.diff(bounds), []
     for i in np.flatnonzero(left).tolist():
-        equal = (others == sketches[i]).sum(1) >= ALIKE_BINS
-        near = np.flatnonzero(equal & (column("component", right) != batch.column("component")[i].as_py()))
-        found += [(batch.column("rep")[i].as_py(), int(x)) for x in column("rep", right)[near]]
-    pairs = sorted({(min(p), max(p)) for p in found})
-    return pa.table({"a": pa.array([p[0] for p in pairs], pa.int64()),
-                     "b": pa.array([p[1] for p in pairs], pa.int64())})
-
-
-def _remaining_pairs(groups: DataFrame, classes: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs still to compare in groups that hold several components."""
+        others = np.flatnonzero(right & (component != component[i]) & ((rep > rep[i]) | (not one_block)))
+        equal = sketches[others] == sketches[i]
+        near = equal.sum(1) >= ALIKE_BINS
+        others, equal = others[near], equal[near]
+        least, most = np.minimum(sizes[others], sizes[i]), np.maximum(sizes[others], sizes[i])
+        first = equal.reshape(-1, BINS // BAND_BINS, BAND_BINS).all(2).argmax(1) == place
+        others = others[first & (100 * least >= SIMILAR_PERCENT * most)]
+        if not len(others):
+            continue
+        own = elements[bounds[i]:bounds[i + 1]]
+        theirs = elements[tb.ranges(bounds[others], sizes[others])]
+        held = own[np.minimum(np.searchsorted(own, theirs), len(own) - 1)] == theirs
+        common = np.add.reduceat(held.astype(np.int64), np.cumsum(sizes[others]) - sizes[others])
+        for j in others[100 * common >= SIMILAR_PERCENT * (sizes[i] + sizes[others] - common)].tolist():
+            if component[j] != component[i]:
+                links.append((rep[i], rep[j]))
+                component[component == component[j]] = component[i]
+    return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([x for _, x in links], pa.int64())})
+
+
+def _remaining_links(groups: DataFrame, classes: DataFrame, components: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between components that share a group and are still apart."""
     placed = (groups.join(components, F.col("rep") == F.col("node"), "left")
-              .select("band", "rep", F.coalesce("component", "rep").alias("component")))
+              .select("band", "place", "rep", F.coalesce("component", "rep").alias("component")))
     mixed = (placed.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi"),
                                         F.count("*").alias("n")).where("lo < hi")
              .select("band", F.ceil(F.col("n") / BLOCK_CLASSES).cast("int").alias("blocks")))
     block = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
-    rows = placed.join(mixed, "band").join(classes.select("rep", "sketch"), "rep").withColumn("block", block)
-    dealt = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "band", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
-        "rep", "component", "sketch", "block")
-    dealt = dealt.withColumn("left", F.col("block") == F.col("i")).withColumn("right", F.col("block") == F.col("j"))
-    return dealt.groupBy("band", "i", "j").applyInArrow(_alike_in_group, "a long, b long").distinct()
+    rows = (placed.join(mixed, "band").join(classes.select("rep", "sketch"), "rep")
+            .join(texts.select(F.col("doc_id").alias("rep"), "text"), "rep").withColumn("block", block))
+    dealt = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    i, j = F.least("block", "other"), F.greatest("block", "other")
+    dealt = dealt.select("band", i.alias("i"), j.alias("j"), "place", "rep", "component", "sketch", "text",
+                         (F.col("block") == i).alias("left"), (F.col("block") == j).alias("right"))
+    return dealt.groupBy("band", "i", "j").applyInArrow(_links_in_group, "a long, b long")
 
 
 def near_duplicate_components(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -171,16 +193,16 @@ def near_duplicate_components(spark: SparkSession, docs: DataFrame) -> DataFrame
                           .groupBy("set_a", "set_b").agg(F.min("doc_id").alias("rep"),
                                                          F.first("bands").alias("bands"),
                                                          F.first("sketch").alias("sketch")), "text-classes")
-    banded = classes.select("rep", F.explode("bands").alias("band"))
+    banded = classes.select("rep", F.posexplode("bands").alias("place", "band"))
     hubs = banded.groupBy("band").agg(F.min("rep").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    groups = materialize(spark, banded.join(hubs, "band").select("band", "rep", "hub"), "band-groups")
+    groups = materialize(spark, banded.join(hubs, "band").select("band", "place", "rep", "hub"), "band-groups")
     stars = groups.where("rep != hub").select(F.col("hub").alias("a"), F.col("rep").alias("b")).distinct()
-    links = materialize(spark, _confirmed(docs, stars), "links")
+    texts = materialize(spark, docs.join(groups.select(F.col("rep").alias("doc_id")).distinct(), "doc_id")
+                        .select("doc_id", "text"), "candidate-texts")
+    links = materialize(spark, _confirmed(texts, stars), "links")
     components = connected_components(spark, links)
-    rest = materialize(spark, _remaining_pairs(groups, classes, components), "more-pairs")
-    if not rest.isEmpty():
-        links = links.union(_confirmed(docs, rest))
-        components = connected_components(spark, links)
+    more = materialize(spark, _remaining_links(groups, classes, components, texts), "more-links")
+    components = connected_components(spark, links.union(more))
     named = (classes.join(components, F.col("rep") == F.col("node"), "left")
              .select("set_a", "set_b", F.coalesce("component", "rep").alias("component")))
     found = sketches.where("n_shingles > 0 and doc_id is not null").join(named, ["set_a", "set_b"])
