@@ -68,6 +68,12 @@ def int_text(c) -> Column:
     return F.when(t.rlike(INTEGER_RE), canon)
 
 
+def digits_text(c) -> Column:
+    """The number without leading zeros if the text is ASCII digits only, else NULL."""
+    c = col(c)
+    return F.when(c.rlike("^[0-9]+$") & ~c.endswith("\n"), F.regexp_replace(c, "^0+(?=[0-9])", ""))
+
+
 def is_number_text(c) -> Column:
     return strip(c).rlike(NUMBER_RE)
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotledger import rules as R
-from lotledger.functions.text import (chop_end, int_text, is_int_text, is_number_text,
+from lotledger.functions.text import (chop_end, digits_text, int_text, is_int_text, is_number_text,
                                       lstrip_chars, nullif_empty, number_value, rstrip_chars,
                                       strip, strip_chars)
 
@@ -77,8 +77,8 @@ def apply_catalog_rule(df: DataFrame, raw: str, vendor: str, out: str = "catalog
                        error: str = "catalog_id_error", blanks=R.CATALOG_BLANKS) -> DataFrame:
     """Canonical catalogue id under the canonical vendor's rule set.
 
-    A non-blank id needs a known vendor. 'Int' steps read an optional sign
-    and digits (white space around allowed) and drop leading zeros.
+    A non-blank id needs a known vendor. Number steps take digits only and
+    drop leading zeros.
     """
     p = f"_{out}_"
     c, v = F.col(raw), F.col(vendor)
@@ -92,8 +92,8 @@ def apply_catalog_rule(df: DataFrame, raw: str, vendor: str, out: str = "catalog
         (p + "blank", c.isNull() | c.isin(*blanks)),
         (p + "c2", F.when(c.endswith(R.DISCONTINUED_SUFFIX), strip(chop_end(c, n))).otherwise(c)),
     ], [
-        # Abcam: lower-case; without an 'ab' prefix, 'ab' + int; cut at the first '-'.
-        (p + "ab1", F.lower(_override(c2, "Abcam"))),
+        # Abcam: lower-case; cut at the first '-'; without an 'ab' prefix, 'ab' + number.
+        (p + "ab1", F.substring_index(F.lower(_override(c2, "Abcam")), "-", 1)),
         (p + "cst1", F.upper(_override(c2, CST))),
         # Active Motif: listed ids kept; else drop a leading 'am', remove '-', int.
         (p + "am1", F.replace(F.when(F.lower(c2).startswith("am"), drop_first(c2, 2)).otherwise(c2),
@@ -105,7 +105,7 @@ def apply_catalog_rule(df: DataFrame, raw: str, vendor: str, out: str = "catalog
             .otherwise(c2), "Diagenode"))),
     ], [
         (p + "ab2", F.when(F.col(p + "ab1").startswith("ab"), F.col(p + "ab1"))
-         .otherwise(F.concat(F.lit("ab"), int_text(F.col(p + "ab1"))))),
+         .otherwise(F.concat(F.lit("ab"), digits_text(F.col(p + "ab1"))))),
         # Cell Signaling Technology: upper-case; unless it ends in S, drop
         # trailing Bs and take int + 'S'.
         (p + "cst1b", rstrip_chars(F.col(p + "cst1"), "B")),
@@ -113,11 +113,11 @@ def apply_catalog_rule(df: DataFrame, raw: str, vendor: str, out: str = "catalog
     dg1 = F.col(p + "dg1")
     steps += [[
         (p + "canon",
-         F.when(v == "Abcam", F.substring_index(F.col(p + "ab2"), "-", 1))
+         F.when(v == "Abcam", F.col(p + "ab2"))
          .when(v == CST, F.when(F.col(p + "cst1").endswith("S"), F.col(p + "cst1"))
-               .otherwise(F.concat(int_text(F.col(p + "cst1b")), F.lit("S"))))
+               .otherwise(F.concat(digits_text(F.col(p + "cst1b")), F.lit("S"))))
          .when(v == "Active Motif", F.when(c2.isin(*R.CATALOG_KEEP["Active Motif"]), c2)
-               .otherwise(int_text(F.col(p + "am1"))))
+               .otherwise(digits_text(F.col(p + "am1"))))
          .when(v == "Millipore", mp.otherwise(c2))
          .when(v == "Diagenode", F.when(dg1.rlike(pattern), F.concat_ws(
              "-", F.try_element_at(_lit_map(R.DIAGENODE_FAMILIES), F.regexp_extract(dg1, pattern, 1)),
@@ -149,8 +149,8 @@ def apply_lot_rule(df: DataFrame, raw: str, vendor: str, out: str = "lot_number"
     ], [
         (p + "canon",
          F.when(v == "Abcam", F.when(l2.startswith(R.ABCAM_LOT_PREFIX) | l2.isin(*R.ABCAM_LOT_KEEP), l2)
-                .otherwise(int_text(F.col(p + "u"))))
-         .when(v == "Active Motif", int_text(l2))
+                .otherwise(digits_text(F.col(p + "u"))))
+         .when(v == "Active Motif", digits_text(l2))
          .when(v == "Diagenode", F.replace(l2, F.lit("-"), F.lit("")))
          .when(v == "Millipore", F.when(l2.startswith("dam"), F.upper(l2)).otherwise(l2))
          .otherwise(l2)),

@@ -76,7 +76,7 @@ def _arrow_schema(schema: T.StructType) -> pa.Schema:
 
 # ------------------------------------------------------------ validation pages
 
-def parse_validation_page(body, header_classes=("reagents", "antibodies")):
+def parse_validation_page(body, header_classes=("reagents",)):
     """(target, vendor, catalog, lot, host, clonality, tests) of one page."""
     root = markup.parse(body)
     target = None

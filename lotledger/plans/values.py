@@ -67,7 +67,6 @@ def normalize_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_catalog_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw (vendor, catalogue id) spellings and their canonical catalogue id."""
     raw = _distinct_values(spark, data_dir, S.VENDOR_KEY, S.CATALOG_KEY) \
-        .where(F.col("_v1").isNotNull()) \
         .select(F.col("_v0").alias("raw_vendor"), F.col("_v1").alias("raw_catalog_id"))
     return N.normalize_catalog_ids(raw).select("raw_vendor", "raw_catalog_id", "catalog_id", "error")
 
@@ -75,7 +74,6 @@ def normalize_catalog_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_lot_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw (vendor, lot) spellings and their canonical lot number."""
     raw = _distinct_values(spark, data_dir, S.VENDOR_KEY, S.LOT_KEY) \
-        .where(F.col("_v1").isNotNull()) \
         .select(F.col("_v0").alias("raw_vendor"), F.col("_v1").alias("raw_lot"))
     return N.normalize_lot_numbers(raw).select("raw_vendor", "raw_lot", "lot_number", "error")
 

@@ -20,6 +20,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Captured pages can be hundreds of kilobytes each; Python workers hold one batch at a time.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "500",
     "spark.sql.files.maxPartitionBytes": "128MB",
     # Streaming state (newest capture per key) lives off-heap in RocksDB, so a
     # large key space neither fills the executor heap nor stalls on GC.

@@ -7,7 +7,6 @@ ids as text; no schema is ever inferred.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -37,7 +36,8 @@ def read_sample_listing_csv(spark: SparkSession, path: str) -> DataFrame:
     'NA Accession' and 'Center'; they are renamed to the table's column names.
     Every field stays text.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = (spark.read.option("header", True).option("inferSchema", False).option("multiLine", True)
+           .option("escape", '"').csv(path))
     cleaned = [c.strip(" #") for c in raw.columns]
     raw = raw.toDF(*cleaned)
     names = {"GEO Accession": "sample_id", "Sample Name": "sample_name",
@@ -47,9 +47,6 @@ def read_sample_listing_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def read_curated_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-kept reagent list, as written. A missing list is an error."""
-    path = table_path(data_dir, "curated_list")
-    if "://" not in path and not os.path.exists(path):
-        raise FileNotFoundError(f"curated list not found: {path}")
     return read_capture(spark, data_dir, "curated_list")
 
 
@@ -57,8 +54,6 @@ def read_curated_list_csv(spark: SparkSession, path: str) -> DataFrame:
     """A curated list kept as CSV with its original headers."""
     schema = T.StructType([T.StructField(n, T.StringType(), True)
                            for n in ("target", "vendor", "catalog_id", "lot_number")])
-    if "://" not in path and not os.path.exists(path):
-        raise FileNotFoundError(f"curated list not found: {path}")
     return (spark.read.schema(schema).option("header", True).option("multiLine", True)
             .option("escape", '"').csv(path))
 

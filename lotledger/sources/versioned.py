@@ -2,17 +2,18 @@
 
 A versioned table is a folder of snapshot folders plus commit markers. A
 commit writes every part of the new version into a fresh folder first and
-only then creates an empty marker file named '_commit-<seq>-<folder>'.
-Creating a file is atomic on HDFS and object stores, so a reader that takes
-the highest committed sequence never sees a half-written version, a stopped
-writer leaves only an unreferenced folder behind, and nothing is ever
-overwritten or deleted.
+only then creates the marker file '_commit-<seq>', which names the folder. The
+marker's name depends on the sequence number alone and it is never
+overwritten, so of two writers that start from the same version only one can
+commit. A reader takes the highest marker with content, and nothing is ever
+deleted.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 PREFIX = "_commit-"
@@ -24,23 +25,33 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath
 
 
+def _sequences(spark: SparkSession, table_dir: str) -> list[int]:
+    fs, root = _fs(spark, table_dir)
+    names = [status.getPath().getName() for status in fs.listStatus(root)] if fs.exists(root) else []
+    return sorted(int(name[len(PREFIX):]) for name in names if name.startswith(PREFIX))
+
+
+def _folder(spark: SparkSession, table_dir: str, seq: int) -> str | None:
+    """Folder that a marker names; None while it is still being written."""
+    fs, marker = _fs(spark, f"{table_dir}/{PREFIX}{seq:010d}")
+    stream = fs.open(marker)
+    try:
+        return spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
+    finally:
+        stream.close()
+
+
 def committed_versions(spark: SparkSession, table_dir: str) -> list[tuple[int, str]]:
     """(sequence, folder) of every committed version, oldest first."""
-    fs, root = _fs(spark, table_dir)
-    if not fs.exists(root):
-        return []
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith(PREFIX):
-            seq, folder = name[len(PREFIX):].split("-", 1)
-            out.append((int(seq), folder))
-    return sorted(out)
+    found = [(seq, _folder(spark, table_dir, seq)) for seq in _sequences(spark, table_dir)]
+    return [(seq, folder) for seq, folder in found if folder]
 
 
 def current_version(spark: SparkSession, table_dir: str) -> tuple[int, str] | None:
-    versions = committed_versions(spark, table_dir)
-    return versions[-1] if versions else None
+    for seq in reversed(_sequences(spark, table_dir)):
+        if folder := _folder(spark, table_dir, seq):
+            return seq, folder
+    return None
 
 
 def read_version(spark: SparkSession, table_dir: str, schemas: dict) -> dict[str, DataFrame] | None:
@@ -66,7 +77,13 @@ def commit_version(spark: SparkSession, table_dir: str, parts: dict[str, DataFra
     for name, df in parts.items():
         df.write.mode("error").parquet(f"{table_dir}/{folder}/{name}")
     seq = (expected[0] if expected else 0) + 1
-    fs, marker = _fs(spark, f"{table_dir}/{PREFIX}{seq:010d}-{folder}")
-    if not fs.createNewFile(marker):
-        raise RuntimeError(f"{table_dir}: version {seq} was committed by another writer")
+    fs, marker = _fs(spark, f"{table_dir}/{PREFIX}{seq:010d}")
+    try:
+        out = fs.create(marker, False)
+    except Py4JJavaError as refused:
+        raise RuntimeError(f"{table_dir}: version {seq} was committed by another writer") from refused
+    try:
+        out.write(bytearray(folder.encode("utf-8")))
+    finally:
+        out.close()
     return seq, folder

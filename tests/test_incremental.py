@@ -6,6 +6,7 @@ upsert, the merge and the streams.
 """
 
 import os
+import re
 import uuid
 
 import duckdb
@@ -17,13 +18,24 @@ from lotledger.session import new_work_dir
 from lotledger.sources.tables import read_capture, read_sample_index
 from lotledger.sources.versioned import committed_versions
 from lotledger.streaming import jobs
-from tests import rules_by_hand as H
 
 
 def _key(row):
     return tuple("" if v is None else str(v) for v in row)
 
 
+LINE = re.compile(r"^\s*!Sample_characteristics_ch1 = ([^:\n]*)(?::([^\n]*))?$", re.M)
+
+
+def attributes(body):
+    """Values by key, those of a repeated key joined with line breaks."""
+    found = {}
+    for match in LINE.finditer(body):
+        key, value = match[1], match[2]
+        found.setdefault(key.rstrip() if value is None else key, []).append((value or "").strip())
+    return {key: "\n".join(values) for key, values in found.items()}
+
+
 def expected_changes(data_dir):
     rows = duckdb.sql(f"select sample_id, captured_at, body from "
                       f"read_parquet('{data_dir}/sample_records.parquet')").fetchall()
@@ -38,7 +50,7 @@ def expected_changes(data_dir):
             if prev is not None and body == prev[1]:
                 continue
             if prev is not None:
-                old, new = H.parse_record(prev[1]), H.parse_record(body)
+                old, new = attributes(prev[1]), attributes(body)
                 for k in set(old) | set(new):
                     if old.get(k) != new.get(k):
                         out.add((sid, at, k, old.get(k), new.get(k)))
@@ -161,3 +173,13 @@ def test_stream_validation_tests_equal_batch(spark, sf0001):
     assert sorted(map(_key, got)) == sorted(map(_key, tests.collect()))
     got_q = jobs.read_validation_quarantine(spark, out_dir).collect()
     assert sorted(map(_key, got_q)) == sorted(map(_key, rejected.collect()))
+
+
+def test_second_writer_from_the_same_version_is_refused(spark, monkeypatch):
+    from lotledger.sources import versioned
+    table, rows = new_work_dir(spark, "two-writers"), spark.range(3)
+    first = versioned.commit_version(spark, table, {"rows": rows}, None)
+    monkeypatch.setattr(versioned, "current_version", lambda *_: None)  # the other writer looked before the commit
+    with pytest.raises(RuntimeError, match="another writer"):
+        versioned.commit_version(spark, table, {"rows": rows}, None)
+    assert versioned.committed_versions(spark, table) == [first]

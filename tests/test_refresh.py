@@ -20,12 +20,12 @@ def _rows(df):
 
 def test_refresh_resumes_from_completed_stages(spark, sf0001):
     out_dir = new_work_dir(spark, "test-refresh")
-    first = _rows(refresh_report(spark, sf0001, out_dir))
+    first = _rows(refresh_report(spark, sf0001, out_dir, "quarantine"))
     marks = {s: completed_attempt(spark, f"{out_dir}/{s}") for s in STAGES}
     assert all(marks.values())
     # A stopped rerun left a partial attempt in a stage folder: it must be ignored.
     spark.range(1).write.parquet(f"{out_dir}/reagent_summary/attempt-partial")
-    again = _rows(refresh_report(spark, sf0001, out_dir))
+    again = _rows(refresh_report(spark, sf0001, out_dir, "quarantine"))
     assert again == first
     assert {s: completed_attempt(spark, f"{out_dir}/{s}") for s in STAGES} == marks
     assert first == _rows(summary.reagent_summary(spark, sf0001).select(*SUMMARY.fieldNames()))
@@ -38,7 +38,7 @@ def test_refresh_stops_on_rule_errors_by_default(spark, sf0001):
     assert rejected.count() > 0
     out_dir = new_work_dir(spark, "test-refresh-fail")
     with pytest.raises(Exception, match="breaks a cleaning rule"):
-        refresh_report(spark, sf0001, out_dir, on_error="fail")
+        refresh_report(spark, sf0001, out_dir)
     assert completed_attempt(spark, f"{out_dir}/clean_samples") is None
 
 

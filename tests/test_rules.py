@@ -31,7 +31,7 @@ def test_vendors(spark):
 CATALOG_CASES = [
     ("Abcam", "AB8895-100", "ab8895"), ("Abcam", "08895", "ab8895"),
     ("Abcam", "ab8895 (discontinued)", "ab8895"), ("Abcam", "EP964Y", "ab52946"),
-    ("Abcam", "a9050", "ERR"), ("Abcam", "8895-100", "ERR"),
+    ("Abcam", "a9050", "ERR"), ("Abcam", "8895-100", "ab8895"), ("Abcam", " 8895", "ERR"), ("Active Motif", "+39133", "ERR"),
     ("CST", "9751", "9751S"), ("CST", "9751s", "9751S"), ("CST", "9751B", "9751S"),
     ("CST", "pAb-037-050,9751S", "9751S"), ("CST", "9751L", "ERR"),
     ("Active Motif", "AM39133", "39133"), ("Active Motif", "am-39-133", "39133"),
@@ -52,7 +52,7 @@ def test_catalog_ids(spark, vendor, raw, expected):
 
 
 LOT_CASES = [
-    ("Abcam", "Lot#00123", "123"), ("Abcam", "u123", "123"), ("Abcam", "lot 123", "123"),
+    ("Abcam", "Lot#00123", "123"), ("Abcam", "u123", "123"), ("Abcam", "lot 43404", "ERR"), ("Abcam", "-5", "ERR"), ("Active Motif", " 7", "ERR"),
     ("Abcam", "GR1-1", "GR1-1"), ("Abcam", "6F8-D9", "6F8-D9"), ("Abcam", "gr1-1", "ERR"),
     ("Abcam", "Lot GR1-1", "ERR"), ("Abcam", "Lot #123", "ERR"),
     ("Active Motif", "01008001", "1008001"), ("Active Motif", "A1", "ERR"),
