@@ -61,8 +61,12 @@ class Queues:
 
         ``source_common`` is the common prefix of each scanned suffix with
         the one scanned before it. Two pushed suffixes share one byte more
-        than the least of these between their sources.
+        than the least of these between their sources. A cap of 0 leaves
+        common prefixes out.
         """
+        if not self.cap:
+            self._append(positions, np.zeros(len(positions), np.uint8), symbol)
+            return
         n = len(source_common)
         levels = [source_common]
         while 2 << (len(levels) - 1) <= n:
@@ -103,6 +107,13 @@ class Queues:
         for c, a, b in zip(own.tolist(), starts.tolist(), ends.tolist()):
             self.parts[c].append((self.spill.store(positions[a:b]), self.spill.store(common[a:b])))
 
+    def _append(self, positions: np.ndarray, common: np.ndarray, symbol: np.ndarray) -> None:
+        order = np.argsort(symbol, kind="stable")
+        positions, symbol = positions[order], symbol[order]
+        bounds = np.flatnonzero(np.diff(symbol.astype(np.int16), prepend=-1, append=-1))
+        for a, b in zip(bounds.tolist(), bounds[1:].tolist()):
+            self.parts[symbol[a]].append((self.spill.store(positions[a:b]), self.spill.store(common[a:b])))
+
     def take(self, symbol: int):
         """All tuples now in a queue; later pushes to it are taken by the next call."""
         parts, self.parts[symbol] = self.parts[symbol], []
@@ -204,7 +215,7 @@ def suffix_order(text: np.ndarray, cap: int, spill: Spill | None = None) -> tupl
     seeds = (np.flatnonzero(rising[1:] & ~rising[:-1]) + 1).astype(np.int32)
     # Sort the pieces between seeds: seeds in order of the first byte induce the order of whole pieces.
     first = seeds[np.argsort(text[seeds], kind="stable")]
-    order, _ = _induce(text, rising, runs, first, np.zeros(len(first), np.uint8), cap, spill)
+    order, _ = _induce(text, rising, runs, first, np.zeros(len(first), np.uint8), 0, spill)
     is_seed = np.zeros(len(text), bool)
     is_seed[seeds] = True
     order = order[is_seed[order]]

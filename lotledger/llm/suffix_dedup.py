@@ -19,6 +19,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,7 +54,19 @@ def _ids(batch: pa.RecordBatch) -> np.ndarray:
     return pc.fill_null(batch.column("doc_id").cast(pa.int64()), _LAST).to_numpy()
 
 
-PASSAGES = "bucket int, shard int, hash long, doc_id long, many boolean, text binary"
+PASSAGES = "bucket int, shard int, passages binary"
+
+
+def _pack_passages(doc_id: np.ndarray, many: np.ndarray, lengths: np.ndarray, data: np.ndarray) -> bytes:
+    head = np.array([len(doc_id)], np.int64)
+    return zstandard.compress(b"".join(x.tobytes() for x in (head, doc_id, lengths.astype(np.int32), many, data)))
+
+
+def _unpack_passages(packed: bytes):
+    raw = zstandard.decompress(packed)
+    n = int(np.frombuffer(raw, np.int64, 1)[0])
+    return (np.frombuffer(raw, np.int64, n, 8), np.frombuffer(raw, bool, n, 8 + 12 * n),
+            np.frombuffer(raw, np.int32, n, 8 + 8 * n).astype(np.int64), np.frombuffer(raw, np.uint8, offset=8 + 13 * n))
 
 
 def _first_of_each(text_hash: np.ndarray, doc_id: np.ndarray):
@@ -83,14 +96,16 @@ def _shard_passages(buckets: int):
         text_hash, doc_id, many, keys, lengths, data = (np.concatenate([s[i] for s in seen]) for i in range(6))
         new, again = _first_of_each(text_hash, doc_id)
         many = again | many[new]
-        sizes = lengths[new]
-        texts = pa.Array.from_buffers(pa.binary(), len(new), [
-            None, pa.py_buffer(np.append(0, np.cumsum(sizes)).astype(np.int32)),
-            pa.py_buffer(data[tb.ranges((np.cumsum(lengths) - lengths)[new], sizes)])])
         bucket = ((keys[new] >> np.uint64(24)) % np.uint64(buckets)).astype(np.int32)
-        shard = np.full(len(new), packs.column("shard")[0].as_py(), np.int32)
-        return pa.table([pa.array(bucket), pa.array(shard), pa.array(text_hash[new].view(np.int64)),
-                         pa.array(doc_id[new]), pa.array(many), texts], schema=_arrow(PASSAGES))
+        order = np.argsort(bucket, kind="stable")
+        new, many, bucket = new[order], many[order], bucket[order]
+        bounds = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
+        starts = np.cumsum(lengths) - lengths
+        packed = [_pack_passages(doc_id[own], many[a:b], lengths[own], data[tb.ranges(starts[own], lengths[own])])
+                  for a, b in zip(bounds, bounds[1:]) for own in [new[a:b]]]
+        shard = np.full(len(packed), packs.column("shard")[0].as_py(), np.int32)
+        return pa.table([pa.array(bucket[bounds[:-1]]), pa.array(shard), pa.array(packed, pa.binary())],
+                        schema=_arrow(PASSAGES))
     return run
 
 
@@ -102,45 +117,61 @@ def _arrow(ddl: str) -> pa.Schema:
 EARLIER = "shard int, hash long, first int, n int, doc_id long"
 
 
+def _earliest(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, least: np.ndarray) -> np.ndarray:
+    """The smallest document id of every string of the passages, by sorting their suffixes."""
+    text = np.full(int(lengths.sum()) + len(lengths), SEPARATOR, np.uint8)
+    places = np.cumsum(lengths + 1) - lengths - 1
+    text[tb.ranges(places, lengths)] = data[tb.ranges(starts, lengths)] + 2
+    order, common = suffix_order(text, REPEAT_BYTES)
+    passage = np.searchsorted(places, order, "right") - 1
+    # Neighbours that share a whole string are equal there.
+    groups = np.flatnonzero(common < REPEAT_BYTES)
+    holds = order + REPEAT_BYTES <= places[passage] + lengths[passage]
+    owner = np.where(holds, least[passage], _LAST)
+    earliest = np.empty(len(text), np.int64)
+    earliest[order] = np.repeat(np.minimum.reduceat(owner, groups), np.diff(np.append(groups, len(order))))
+    return earliest[tb.ranges(places, lengths - REPEAT_BYTES + 1)]
+
+
 def earliest_in_bucket(table: pa.Table) -> pa.Table:
     """The earliest document of every string, as runs within the passages of each shard."""
-    hashes, back = np.unique(table.column("hash").to_numpy(), return_inverse=True)
-    ids = table.column("doc_id").to_numpy()
-    least = np.full(len(hashes), np.iinfo(np.int64).max)
+    parts = [_unpack_passages(p.as_py()) for p in table.column("passages")]
+    ids, many, lengths, data = (np.concatenate(x) for x in zip(*parts))
+    shard = np.repeat(table.column("shard").to_numpy(), [len(p[0]) for p in parts])
+    del parts
+    starts = np.cumsum(lengths) - lengths
+    prefix = tb.prefix_hash(data)
+    hashes, one, back = np.unique(tb.range_hash(prefix, starts, starts + lengths), return_index=True,
+                                  return_inverse=True)
+    least = np.full(len(hashes), _LAST)
     np.minimum.at(least, back, ids)
-    one = np.zeros(len(hashes), np.int64)
-    one[back] = np.arange(len(back))
-    texts = table.column("text").combine_chunks().take(pa.array(one))
-    data, lengths = np.frombuffer(b"\xff".join(texts.to_pylist()), np.uint8), np.diff(
-        np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]).astype(np.int64)
-    data = np.where(data == 0xFF, SEPARATOR, data + 2).astype(np.uint8)
-    starts = np.cumsum(lengths + 1) - lengths - 1
-    # Strings in order: those that share a whole string's length with the one before are equal.
-    order, common = suffix_order(data, REPEAT_BYTES)
-    passage = np.searchsorted(starts, order, "right") - 1
-    groups = np.flatnonzero(common < REPEAT_BYTES)
-    holds = order + REPEAT_BYTES <= starts[passage] + lengths[passage]
-    owner = np.where(holds, least[passage], np.iinfo(np.int64).max)
-    earliest = np.empty(len(data), np.int64)
-    earliest[order] = np.repeat(np.minimum.reduceat(owner, groups), np.diff(np.append(groups, len(order))))
-    # Runs of strings with one earliest document, within each passage.
+    starts, lengths = starts[one], lengths[one]
+    # A passage that is the only text under its name shares no string with others: nothing to sort.
+    inside = tb.ranges(starts, lengths - GRAM_BYTES + 1)
+    counts = lengths - GRAM_BYTES + 1
+    name = np.minimum.reduceat(tb.fixed_hash(prefix, GRAM_BYTES)[inside], np.cumsum(counts) - counts)
+    del prefix, inside
+    _, names, times = np.unique(name, return_inverse=True, return_counts=True)
+    mixed = np.flatnonzero(times[names] > 1)
     counts = lengths - REPEAT_BYTES + 1
-    at = tb.ranges(starts, counts)
-    which, value = np.repeat(np.arange(len(counts)), counts), earliest[at]
+    firsts = np.cumsum(counts) - counts
+    value = np.repeat(least, counts)
+    if len(mixed):
+        value[tb.ranges(firsts[mixed], counts[mixed])] = _earliest(data, starts[mixed], lengths[mixed], least[mixed])
+    # Runs of strings with one earliest document, within each passage.
+    which = np.repeat(np.arange(len(counts)), counts)
     edge = np.flatnonzero(np.concatenate([[True], (which[1:] != which[:-1]) | (value[1:] != value[:-1])]))
-    n = np.diff(np.append(edge, len(at)))
-    which, value, first = which[edge], value[edge], at[edge] - starts[which[edge]]
+    n = np.diff(np.append(edge, len(which)))
+    which, value, first = which[edge], value[edge], edge - firsts[which[edge]]
     # A shard gets the runs that may concern it: of documents before its own, or if several of its own have them.
     by_passage = np.argsort(back, kind="stable")
     held = np.searchsorted(back[by_passage], np.arange(len(hashes) + 1))
     times = np.diff(held)[which]
     row = by_passage[tb.ranges(held[which], times)]
     run = np.repeat(np.arange(len(which)), times)
-    many = table.column("many").combine_chunks().to_numpy(zero_copy_only=False)
     new = (value[run] < ids[row]) | many[row]
     row, run = row[new], run[new]
-    return pa.table({"shard": table.column("shard").take(pa.array(row)),
-                     "hash": table.column("hash").take(pa.array(row)),
+    return pa.table({"shard": shard[row], "hash": hashes[back[row]].view(np.int64),
                      "first": pa.array(first[run], pa.int32()), "n": pa.array(n[run], pa.int32()),
                      "doc_id": pa.array(value[run], pa.int64())})
 
