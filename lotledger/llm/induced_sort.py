@@ -225,22 +225,38 @@ def suffix_order(text: np.ndarray, cap: int, spill: Spill | None = None) -> tupl
 
 
 def _ranked(text, seeds, order, cap):
-    """Seeds in order of their suffixes, from their order by pieces: ranks double their reach until they hold."""
-    number = np.searchsorted(seeds, order)
+    """Seeds in order of their suffixes, from their order by pieces: ranks double their reach until they hold.
+
+    A rank is the place where a group of seeds that are still equal begins.
+    Only groups of several seeds that reach less than ``cap`` bytes are sorted again.
+    """
+    number = np.empty(len(text), np.int32)
+    number[seeds] = np.arange(len(seeds), dtype=np.int32)
+    number = number[order]
     ends = np.append(seeds[1:] + 1, len(text))
     piece = tb.range_hash(tb.prefix_hash(text), seeds, ends)[number]
-    rank = np.empty(len(seeds), np.int64)
-    rank[number] = np.cumsum(np.concatenate([[0], piece[1:] != piece[:-1]]))
-    reach = 1
-    while reach <= cap and rank.max() + 1 < len(seeds):
-        after = np.zeros(len(seeds), np.int64)
-        after[:-reach] = rank[reach:] + 1
-        pair = rank * (len(seeds) + 1) + after
-        number = np.argsort(pair)
-        pair = pair[number]
-        rank[number] = np.cumsum(np.concatenate([[0], pair[1:] != pair[:-1]]))
+    new = np.concatenate([[True], piece[1:] != piece[:-1]])
+    rank, base, reach = np.empty(len(seeds), np.int64), np.zeros(len(seeds), np.int64), 1
+    while True:
+        starts = np.flatnonzero(new)
+        sizes = np.diff(np.append(starts, len(number)))
+        rank[number] = base + np.repeat(starts, sizes)
+        open_ = np.repeat(sizes > 1, sizes)
+        open_ &= seeds[np.minimum(number + reach, len(seeds) - 1)] - seeds[number] < cap
+        number = number[open_]
+        if not len(number):
+            break
+        after = number + reach
+        after = np.where(after < len(seeds), rank[np.minimum(after, len(seeds) - 1)] + 1, 0)
+        own = rank[number]
+        pair = own * (len(seeds) + 1) + after
+        by_pair = np.argsort(pair)
+        number, own, pair = number[by_pair], own[by_pair], pair[by_pair]
+        new = np.concatenate([[True], pair[1:] != pair[:-1]])
+        group = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
+        base = own - np.repeat(group, np.diff(np.append(group, len(own))))
         reach *= 2
-    seeds = seeds[np.argsort(rank)]
+    seeds = seeds[np.argsort(rank, kind="stable")]
     common = np.zeros(len(seeds), np.uint8)
     common[1:] = _common_prefix(text, seeds[:-1], seeds[1:], cap)
     return seeds, common

@@ -123,7 +123,7 @@ def _earliest(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, least:
     places = np.cumsum(lengths + 1) - lengths - 1
     text[tb.ranges(places, lengths)] = data[tb.ranges(starts, lengths)] + 2
     order, common = suffix_order(text, REPEAT_BYTES)
-    passage = np.searchsorted(places, order, "right") - 1
+    passage = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths + 1)[order]
     # Neighbours that share a whole string are equal there.
     groups = np.flatnonzero(common < REPEAT_BYTES)
     holds = order + REPEAT_BYTES <= places[passage] + lengths[passage]
