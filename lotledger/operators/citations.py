@@ -10,7 +10,7 @@ to pages.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotledger import rules as R
@@ -115,6 +115,31 @@ def resolve_citation_counts(parsed: DataFrame) -> DataFrame:
     return out.select("query_vendor", "query_code", "n_citations", "status")
 
 
+def resolved_captures(history: DataFrame) -> DataFrame:
+    """(query_vendor, query_code, captured_at, n_citations, status): every capture resolved on its own."""
+    once = history.dropDuplicates(["query_vendor", "query_code", "captured_at"])
+    qv, qc = F.col("query_vendor"), F.col("query_code")
+    out = resolve_counts(parsed_search_pages(once, newest_only=False), qv, qc, page_match_mode(qv))
+    return out.select("query_vendor", "query_code", "captured_at", "n_citations", "status")
+
+
+def citation_count_changes(captures_: DataFrame):
+    """(changes, unresolved captures) from the resolved captures of each search.
+
+    A change is a pair of neighbouring resolved captures whose counts differ;
+    NULL (no matches) differs from every number.
+    """
+    resolved = F.col("status").isin("ok", "no_matches")
+    in_time = Window.partitionBy("query_vendor", "query_code").orderBy("captured_at")
+    pairs = captures_.where(resolved).select(
+        "query_vendor", "query_code", F.col("captured_at").alias("changed_at"),
+        F.lag(F.struct("n_citations")).over(in_time).alias("_old"), F.col("n_citations").alias("new_citations"))
+    changed = pairs.where(F.col("_old").isNotNull() & ~F.col("_old.n_citations").eqNullSafe(F.col("new_citations")))
+    return (changed.select("query_vendor", "query_code", "changed_at",
+                           F.col("_old.n_citations").alias("old_citations"), "new_citations"),
+            captures_.where(~resolved).select("query_vendor", "query_code", "captured_at", "status"))
+
+
 def product_citations(products: DataFrame, parsed: DataFrame, on_error: str = "quarantine"):
     """Citation count per product; products that do not resolve are rule errors.
 

@@ -167,13 +167,18 @@ def protocol_amount_profile(samples: DataFrame) -> DataFrame:
                  F.max("reagent_value").alias("max_value"), F.avg("reagent_value").alias("mean_value")))
 
 
-def approx_distinct_lots_by_vendor(samples: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of distinct lots and products per vendor."""
+def approx_distinct_lots_by_vendor(samples: DataFrame, log_entries: int = 13) -> DataFrame:
+    """Theta sketch estimates of distinct lots and products per vendor.
+
+    A sketch keeps up to 2**log_entries hashes: counts below that are exact,
+    larger ones have a standard error of about 1%.
+    """
+    def distinct(column):
+        return F.theta_sketch_estimate(F.theta_sketch_agg(column, log_entries)).cast("long")
     used = samples.dropna(subset=LOT)
     return used.groupBy("vendor").agg(
-        F.approx_count_distinct(F.concat_ws("\u0000", "catalog_id", "lot_number"), rsd)
-        .cast("long").alias("n_lots"),
-        F.approx_count_distinct("catalog_id", rsd).cast("long").alias("n_products"))
+        distinct(F.concat_ws("\u0000", "catalog_id", "lot_number")).alias("n_lots"),
+        distinct(F.col("catalog_id")).alias("n_products"))
 
 
 def approx_top_lots(samples: DataFrame, min_share: float = 0.01) -> DataFrame:

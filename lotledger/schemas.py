@@ -34,6 +34,10 @@ CAPTURE_SCHEMAS = {
     "product_ids": struct(("product_id", S)),
     "product_pages": struct(("product_id", S), ("captured_at", TS), ("body", S)),
     "price_payloads": struct(("product_id", S), ("captured_at", TS), ("body", S)),
+    "citation_search_history": struct(("query_vendor", S), ("query_code", S),
+                                      ("captured_at", TS), ("body", S)),
+    "price_lookup_history": struct(("product_id", S), ("captured_at", TS),
+                                   ("page_body", S), ("payload_body", S)),
     "curated_list": struct(("target", S), ("vendor", S), ("catalog_id", S), ("lot_number", S)),
 }
 
