@@ -195,7 +195,7 @@ def _cut(text: pa.Array, runs: pa.Array) -> pa.Array:
     for i, own in enumerate(runs):
         if own:
             data = np.frombuffer(out[i].encode(), np.uint8)
-            starts, ends, _ = tb.words(data, np.array([0, len(data)]), tb.NON_WORD)
+            starts, ends, _ = tb.words(tb.LOWER[data], np.array([0, len(data)]), tb.NON_WORD)
             kept, at = [], 0
             for a, b in zip(own[::2], own[1::2]):
                 kept.append(data[at:starts[a]].tobytes())

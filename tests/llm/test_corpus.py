@@ -130,6 +130,16 @@ def test_benchmark_passages(spark, docs, texts):
     assert items[0][1] not in {r.doc_id: r.text for r in kept.collect()}[texts[8][0]]
 
 
+def test_passages_are_cut_where_they_stand(spark):
+    passage = "What Did A Fox SAY To The Old Grey DOG"
+    around = "I AM A B C. Some Words Before It, É and 7 More Of THEM HERE: {} And AFTER it Nothing but X Y Z"
+    rows = [(1, around.format(passage.upper())), (2, around.format("-")), (3, "A B " + passage), (4, "A " * 11 + passage)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    got = {r.doc_id: r.text for r in decontaminate.decontaminate(spark, docs, items).collect()}
+    assert got == {1: around.format(""), 2: around.format("-"), 4: "A " * 11}
+
+
 @pytest.fixture(scope="module")
 def vocabulary(spark):
     return byte_pairs.read_vocabulary(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
