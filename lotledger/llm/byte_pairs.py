@@ -231,6 +231,7 @@ def encode(vocabulary, text: Column) -> Column:
     """Token ids of every whole text (array of int). A null text has none."""
     @F.arrow_udf("array<int>")
     def tokens(column: pa.Array) -> pa.Array:
+        tb.release_memory()
         offsets, out = [np.zeros(1, np.int64)], []
         for _, data, starts, ends, bounds in pre_tokens(column):
             counts, ids = vocabulary.value.encode(data, starts, ends)

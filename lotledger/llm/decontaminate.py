@@ -133,6 +133,7 @@ def _item_hashes(text: str | None) -> np.ndarray:
 def _matcher(shared):
     @F.arrow_udf(HITS)
     def match(text: pa.Array, before: pa.Array) -> pa.Array:
+        tb.release_memory()
         automaton, before = shared.value, before.to_pylist()
         n_words, runs, items = [], [], []
         for first, offsets, data in tb.text_chunks(text):
