@@ -138,7 +138,7 @@ class Vocabulary:
         ids = np.empty(int(counts.sum()), np.int32)
         ids[firsts[single]] = self.ids[found[single]]
         if len(other):
-            ids[tb.ranges(firsts[other], sizes)] = np.array(self.pool, np.int32)[tb.ranges(places >> 32, sizes)]
+            ids[tb.ranges(firsts[other], sizes)] = np.frombuffer(self.pool, np.int32)[tb.ranges(places >> 32, sizes)]
         return counts, ids
 
     def _places(self, keys: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
