@@ -9,6 +9,8 @@ followed by a bit mixer: the hash of any range costs O(1).
 from __future__ import annotations
 
 import ctypes
+import functools
+import inspect
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +51,24 @@ def release_memory() -> None:
         trim(0)
 
 
+def memory_released(work):
+    """``work`` on Arrow data, with freed memory given back before and after, so that an idle worker holds little."""
+    @functools.wraps(work)
+    def run(data, *more):
+        release_memory()
+        out = work(data, *more)
+        release_memory()
+        return out
+    run.__signature__ = inspect.signature(work)  # Spark looks at the number of arguments
+    return run
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values, sorted. Sorting beats a hash table for the large arrays here."""
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
+
+
 def _powers(base: int, n: int) -> np.ndarray:
     have = _POWERS.get(base)
     if have is None or len(have) < n:

@@ -52,7 +52,7 @@ def gram_features(data: np.ndarray, offsets: np.ndarray, wanted: np.ndarray | No
         doc = np.searchsorted(offsets, at, "right") - 1
         inside = at + size <= offsets[doc + 1] if len(at) else np.zeros(0, bool)
         found.append((doc[inside] << FEATURE_BITS) | feature[at[inside]])
-    pairs = np.unique(np.concatenate(found))
+    pairs = tb.distinct(np.concatenate(found))
     return pairs >> FEATURE_BITS, pairs & ((1 << FEATURE_BITS) - 1)
 
 
@@ -110,7 +110,7 @@ def fit_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> Tox
     sample = (docs.select("doc_id", "text").join(F.broadcast(marked), "doc_id")
               .select("label", "text").repartition(12))
     texts, counts = np.zeros(2), np.zeros((2, 1 << FEATURE_BITS))
-    for row in sample.mapInArrow(_count_features, "texts binary, counts binary").toLocalIterator():
+    for row in sample.mapInArrow(_count_features, "texts binary, counts binary").collect():  # one row for each of the 12 tasks
         texts += np.frombuffer(row.texts, np.int64)
         counts += np.frombuffer(row.counts, np.int32).reshape(2, -1)
     none = np.zeros(1 << FEATURE_BITS, np.float32)
@@ -136,6 +136,7 @@ def toxicity_score(spark: SparkSession, model: ToxicityModel, text: Column) -> C
     shared = spark.sparkContext.broadcast((model.weights, np.abs(model.weights) > 1e-3, model.bias))
 
     @F.arrow_udf("double")
+    @tb.memory_released
     def score(column: pa.Array) -> pa.Array:
         weights, wanted, bias = shared.value
         out = np.full(len(column), bias)
