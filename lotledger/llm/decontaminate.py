@@ -132,8 +132,8 @@ def _item_hashes(text: str | None) -> np.ndarray:
 
 def _matcher(shared):
     @F.arrow_udf(HITS)
+    @tb.memory_released
     def match(text: pa.Array, before: pa.Array) -> pa.Array:
-        tb.release_memory()
         automaton, before = shared.value, before.to_pylist()
         n_words, runs, items = [], [], []
         for first, offsets, data in tb.text_chunks(text):
@@ -155,7 +155,8 @@ def _matcher(shared):
         return pa.StructArray.from_arrays(
             [pa.array(n_words, pa.int64()), pa.array(runs, pa.list_(pa.int64())),
              pa.array(items, pa.list_(pa.string()))], ["n_words", "runs", "items"])
-    return match
+    # Otherwise a filter on the result would be pushed down with a second copy of the whole search.
+    return match.asNondeterministic()
 
 
 def _item_parts(items: DataFrame):
