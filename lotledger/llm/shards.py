@@ -97,8 +97,8 @@ def repeated_keys(rows: DataFrame, width: int = 5) -> DataFrame:
         parts = [long_keys(k.as_py(), width) for k in table.column("keys")]
         keys = np.concatenate(parts)
         ordered = np.sort(keys)
-        repeated = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
-        out = [np.unique(p[held_in(p, repeated, width)]) for p in parts]
+        repeated = tb.distinct(ordered[1:][ordered[1:] == ordered[:-1]])
+        out = [tb.distinct(p[held_in(p, repeated, width)]) for p in parts]
         return pa.table({"shard": table.column("shard"),
                          "keys": pa.array([short_keys(k, width).tobytes() for k in out], pa.binary())})
     return rows.groupBy("bucket").applyInArrow(run, "shard int, keys binary")
@@ -115,7 +115,7 @@ def held_in(keys: np.ndarray, ordered: np.ndarray, width: int = 5) -> np.ndarray
 
 def gathered_keys(packs: pa.ChunkedArray, width: int = 5) -> np.ndarray:
     """The ordered distinct keys that ``repeated_keys`` returned to one shard."""
-    return np.unique(np.concatenate([np.zeros(0, np.uint64), *(long_keys(k.as_py(), width) for k in packs if k.is_valid)]))
+    return tb.distinct(np.concatenate([np.zeros(0, np.uint64), *(long_keys(k.as_py(), width) for k in packs if k.is_valid)]))
 
 
 def least_in_windows(values: np.ndarray, size: int) -> np.ndarray:

@@ -43,8 +43,8 @@ def _runs(data: np.ndarray, offsets: np.ndarray):
 
 
 def _shard_keys(buckets: int):
+    @tb.memory_released
     def run(table: pa.Table) -> pa.Table:
-        tb.release_memory()
         keys = [_runs(data, offsets)[3] for batch in sh.unpack(table.column("pack"))
                 for _, offsets, data in tb.text_chunks(batch.column("text"))]
         return sh.key_rows(table.column("shard")[0].as_py(), np.concatenate([np.zeros(0, np.uint64), *keys]), buckets)
@@ -79,8 +79,8 @@ def _first_of_each(text_hash: np.ndarray, doc_id: np.ndarray):
 
 def _shard_passages(buckets: int):
     """The distinct passages of a shard under repeated names, each with the smallest id that has it."""
+    @tb.memory_released
     def run(packs: pa.Table, names: pa.Table) -> pa.Table:
-        tb.release_memory()
         names, seen = sh.gathered_keys(names.column("keys")), []
         for batch in sh.unpack(packs.column("pack")) if len(names) else ():
             ids = _ids(batch)
@@ -135,9 +135,9 @@ def _earliest(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, least:
     return earliest[tb.ranges(places, lengths - REPEAT_BYTES + 1)]
 
 
+@tb.memory_released
 def earliest_in_bucket(table: pa.Table) -> pa.Table:
     """The earliest document of every string, as runs within the passages of each shard."""
-    tb.release_memory()
     parts = [_unpack_passages(p.as_py()) for p in table.column("passages")]
     ids, many, lengths, data = (np.concatenate(x) for x in zip(*parts))
     shard = np.repeat(table.column("shard").to_numpy(), [len(p[0]) for p in parts])
@@ -199,8 +199,8 @@ def _covered(data, offsets, ids, hashes, earlier):
 
 def _cut_shard(column: str):
     """Cut the documents of a shard by what the buckets found."""
+    @tb.memory_released
     def run(packs: pa.Table, earlier: pa.Table) -> pa.Table:
-        tb.release_memory()
         earlier = {name: earlier.column(name).to_numpy() for name in ("hash", "first", "n", "doc_id")}
         order = np.argsort(earlier["hash"])
         earlier = {name: values[order] for name, values in earlier.items()}
