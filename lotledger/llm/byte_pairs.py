@@ -31,7 +31,7 @@ CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 MAX_VOCABULARY_BYTES = 64 << 20
 #: Distinct merged pre-tokens that a worker keeps before it starts afresh.
-KEPT_WORDS = 800_000
+KEPT_WORDS = 250_000
 
 
 class PerfectHash:
@@ -227,21 +227,59 @@ def read_vocabulary(spark: SparkSession, path: str):
     return spark.sparkContext.broadcast(Vocabulary(ranks))
 
 
+def _encoded(vocabulary, column: pa.Array):
+    """Encode a text column piece by piece: yields all ids of a piece and where those of each text start."""
+    for _, data, starts, ends, bounds in pre_tokens(column):
+        counts, ids = vocabulary.value.encode(data, starts, ends)
+        yield ids, np.append(0, np.cumsum(counts))[bounds]
+
+
+def _offsets(parts: list[np.ndarray]) -> np.ndarray:
+    """Offsets of all texts in a row from those of each piece."""
+    sizes = [np.diff(part) for part in parts]
+    return np.append(0, np.cumsum(np.concatenate(sizes) if sizes else [])).astype(np.int32)
+
+
+def _joined(parts: list[np.ndarray], kind) -> np.ndarray:
+    return np.concatenate(parts) if parts else np.zeros(0, kind)
+
+
 def encode(vocabulary, text: Column) -> Column:
     """Token ids of every whole text (array of int). A null text has none."""
     @F.arrow_udf("array<int>")
+    @tb.memory_released
     def tokens(column: pa.Array) -> pa.Array:
-        tb.release_memory()
-        offsets, out = [np.zeros(1, np.int64)], []
-        for _, data, starts, ends, bounds in pre_tokens(column):
-            counts, ids = vocabulary.value.encode(data, starts, ends)
-            offsets.append(offsets[-1][-1] + np.append(0, np.cumsum(counts))[bounds[1:]])
-            out.append(ids)
-        values = np.concatenate(out) if out else np.zeros(0, np.int32)
-        return pa.ListArray.from_arrays(pa.array(np.concatenate(offsets), pa.int32()), pa.array(values))
+        ids, bounds = [], []
+        for part, firsts in _encoded(vocabulary, column):
+            ids.append(part)
+            bounds.append(firsts)
+        return pa.ListArray.from_arrays(pa.array(_offsets(bounds)), pa.array(_joined(ids, np.int32)))
     return tokens(text)
 
 
+def encode_and_decode(vocabulary, text: Column) -> Column:
+    """Token ids of every whole text, and the bytes that these ids decode to: struct of ``ids`` and ``decoded``.
+
+    Both come from one pass, so the ids do not travel to a second Python
+    worker. A null text has no ids and decodes to no bytes.
+    """
+    @F.arrow_udf("struct<ids:array<int>,decoded:binary>")
+    @tb.memory_released
+    def round_trip(column: pa.Array) -> pa.Array:
+        ids, bounds, texts, ends = [], [], [], []
+        for part, firsts in _encoded(vocabulary, column):
+            data, lengths = vocabulary.value.decode(part)
+            ids.append(part)
+            bounds.append(firsts)
+            texts.append(data)
+            ends.append(np.append(0, np.cumsum(lengths))[firsts])
+        lists = pa.ListArray.from_arrays(pa.array(_offsets(bounds)), pa.array(_joined(ids, np.int32)))
+        decoded = pa.Array.from_buffers(pa.binary(), len(column), [
+            None, pa.py_buffer(_offsets(ends)), pa.py_buffer(_joined(texts, np.uint8))])
+        return pa.StructArray.from_arrays([lists, decoded], ["ids", "decoded"])
+    return round_trip(text)
+
+
 def decode(vocabulary, ids: Column) -> Column:
     """Bytes of the text that the ids stand for. Null ids give null."""
     @F.arrow_udf("binary")

@@ -60,11 +60,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str, vocabulary_dir: str | None = None) -> DataFrame:
     """Token count and digests of the ids and of the decoded bytes of every document."""
     vocabulary = _vocabulary(spark, vocabulary_dir)
-    docs = read_table(spark, data_dir, "documents")
-    encoded = docs.select("doc_id", byte_pairs.encode(vocabulary, F.col("text")).alias("ids"))
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-                          F.sha2(byte_pairs.decode(vocabulary, F.col("ids")), 256).alias("decoded_sha256"))
+    tokens = byte_pairs.encode_and_decode(vocabulary, F.col("text")).alias("tokens")
+    return read_table(spark, data_dir, "documents").select("doc_id", tokens).select(
+        "doc_id", F.size("tokens.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("tokens.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"))
 
 
 def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -155,6 +155,11 @@ def test_tokens_round_trip(spark, docs, texts, vocabulary):
     for row in ids.select("text", "ids", byte_pairs.decode(vocabulary, F.col("ids")).alias("back")).collect():
         assert row.ids == other.encode_ordinary(row.text or "")
         assert row.back == (row.text or "").encode()
+    both = docs.select("text").union(odd.select("text")).select(
+        "text", byte_pairs.encode_and_decode(vocabulary, F.col("text")).alias("both"))
+    for row in both.collect():
+        assert row.both.ids == other.encode_ordinary(row.text or "")
+        assert row.both.decoded == (row.text or "").encode()
 
 
 def test_counts_follow_edits(vocabulary):
