@@ -17,7 +17,7 @@ from lotledger.operators import captures, normalize
 from lotledger.operators.attributes import with_attribute_map
 from lotledger.operators.quality import collect_errors, enforce_rules, error_entry
 from lotledger.sources.stages import publish
-from lotledger.sources.tables import read_capture, read_sample_index
+from lotledger.sources.tables import read_capture, read_sample_index, read_sample_listing_csv
 
 # Attribute keys read by the cleaning rules.
 SEX_KEYS = ("Sex", "donor_sex", "sex")
@@ -175,6 +175,11 @@ def sample_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct(F.when(F.col("rule") != "missing_capture", F.col("raw_value"))).alias("n_values"))
 
 
+def import_sample_listing(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Sample listing table from the public CSV export, one row per record, written once."""
+    return publish(spark, "sample-listing", read_sample_listing_csv(spark, csv_path))
+
+
 def chip_sample_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed samples that are ChIP or of unknown assay (repeats kept)."""
     return captures.chip_sample_index(read_sample_index(spark, data_dir))

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lotledger.functions.text import nullif_empty
 from lotledger.schemas import CAPTURE_SCHEMAS, SAMPLE_INDEX_COLUMNS
 
 
@@ -33,16 +35,16 @@ def read_sample_listing_csv(spark: SparkSession, path: str) -> DataFrame:
     """A sample listing exported as CSV: headers lose surrounding spaces and '#'.
 
     The export names its columns 'GEO Accession', 'Sample Name', 'Experiment',
-    'NA Accession' and 'Center'; they are renamed to the table's column names.
-    Every field stays text.
+    'NA Accession' and 'Center', in any order; a missing one is an error and
+    others are ignored. An empty field, quoted or not, is NULL. All other text
+    stays exactly as written.
     """
     raw = (spark.read.option("header", True).option("inferSchema", False).option("multiLine", True)
            .option("escape", '"').csv(path))
-    cleaned = [c.strip(" #") for c in raw.columns]
-    raw = raw.toDF(*cleaned)
+    raw = raw.toDF(*[c.strip(" #") for c in raw.columns])
     names = {"GEO Accession": "sample_id", "Sample Name": "sample_name",
              "Experiment": "experiment", "NA Accession": "na_accession", "Center": "center"}
-    return raw.select(*[raw[k].alias(v) for k, v in names.items()])
+    return raw.select(*[nullif_empty(F.col(f"`{k}`")).alias(v) for k, v in names.items()])
 
 
 def read_curated_list(spark: SparkSession, data_dir: str) -> DataFrame:
