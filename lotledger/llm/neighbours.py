@@ -1,11 +1,11 @@
 """Nearest neighbours by inner product with query-aware collision counting.
 
 Vectors get one more component that makes all norms equal, so the largest
-inner product is the smallest distance. Each of many random projections gives
-one sorted array of the vectors. A query opens a window around its own
-projection in every array and widens all windows step by step (virtual
-rehashing: nothing is hashed again). Vectors that lie in enough windows at
-once are compared with the query exactly.
+inner product is the smallest distance. A query opens a window around its own
+value in each of many random projections and widens all windows step by step
+(virtual rehashing: nothing is hashed again). Vectors that lie in enough
+windows at once are compared with the query exactly. The windows hold much of
+a block, so they are read off its whole projections, not off sorted ones.
 
 The stated queries meet all vectors in blocks, and the best of each block are
 merged. So a task holds one block of vectors and one of queries at any size.
@@ -19,13 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-PROJECTIONS = 48
+PROJECTIONS = 128
 #: Share of the projections in whose windows a vector must lie.
 COLLISIONS = 0.7
 #: Windows widen by this factor until enough vectors collide.
 WIDEN = 1.25
-#: Least share of a block's vectors that is compared exactly, and least number.
-COMPARED_SHARE, COMPARED = 0.03, 200
+#: Least share of a block's vectors that is compared exactly, and least number. With fewer, or with
+#: fewer projections, true neighbours are lost in full blocks of vectors without clusters.
+COMPARED_SHARE, COMPARED = 0.2, 200
 BLOCK_VECTORS, BLOCK_QUERIES = 16_384, 4_096
 
 FOUND = "query_id long, vec_id long, score double"
@@ -43,22 +44,20 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
     rng = np.random.default_rng(20170)
     directions = rng.standard_normal((dim + 1, PROJECTIONS))
     rest = np.sqrt(np.maximum(longest ** 2 - (vectors ** 2).sum(1), 0))
-    projected = np.column_stack([vectors, rest]) @ directions
-    order = np.argsort(projected, axis=0)
-    arrays = np.take_along_axis(projected, order, 0).T.copy()
-    order = order.T.astype(np.int32).copy()
+    projected = (np.column_stack([vectors, rest]) @ directions).T.astype(np.float32, order="C")
     scale = longest / np.maximum(np.sqrt((queries ** 2).sum(1)), 1e-300)
-    centres = (queries * scale[:, None]) @ directions[:-1]
+    centres = ((queries * scale[:, None]) @ directions[:-1]).astype(np.float32)
+    away, inside = np.empty_like(projected), np.empty(projected.shape, bool)
     needed = min(n, max(COMPARED, k + 1, int(COMPARED_SHARE * n)))
     threshold = int(COLLISIONS * PROJECTIONS)
     width = 0.5 * longest
     found = []
     for q in range(len(queries)):
         half = width
+        np.abs(np.subtract(projected, centres[q][:, None], out=away), out=away)
         while True:
-            inside = [order[i][a:b] for i, (a, b) in enumerate(
-                (np.searchsorted(arrays[i], (c - half, c + half)) for i, c in enumerate(centres[q])))]
-            near = np.flatnonzero(np.bincount(np.concatenate(inside), minlength=n) >= threshold)
+            np.less_equal(away, np.float32(half), out=inside)
+            near = np.flatnonzero(inside.view(np.uint8).sum(0, dtype=np.uint8) >= threshold)
             if len(near) >= needed or half > 1e3 * longest:
                 break
             half *= WIDEN
@@ -67,7 +66,7 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
         elif len(near) > 3 * needed:
             width /= WIDEN
         near = near[ids[near] != query_ids[q]]
-        scores = (vectors[near] * queries[q]).sum(1)
+        scores = np.einsum("ij,j->i", vectors[near], queries[q])
         best = np.lexsort((ids[near], -scores))[:k]
         found.append((np.full(len(best), q), near[best], scores[best]))
     return [np.concatenate(x) for x in zip(*found)]

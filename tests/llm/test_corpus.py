@@ -218,6 +218,16 @@ def test_neighbours_recall(spark):
     assert hits >= 0.9 * 45 * 20 and {r.query_id for r in got} == set(range(0, 900, 20))
 
 
+@pytest.mark.parametrize("n", [2000, neighbours.BLOCK_VECTORS])
+def test_neighbours_recall_in_large_blocks(n):
+    data, ids = np.random.default_rng(3).standard_normal((n, 64)), np.arange(n)
+    query, found, _ = neighbours.search_block(ids, data, ids[:50], data[:50], np.sqrt((data ** 2).sum(1)).max(), 20)
+    scores = data[:50] @ data.T
+    scores[ids[:50], ids[:50]] = -np.inf
+    best = np.argsort(-scores, axis=1)[:, :20]
+    assert sum(len(set(best[q]) & set(found[query == q])) for q in range(50)) >= 0.9 * 50 * 20
+
+
 def test_url_verdicts(spark):
     link = '<a class="x" href="https://Bad.net/a">x</a>'
     rows = [(1, "http://A.example.net/en/1?q", None), (2, "https://x.net/de", ""), (3, "https://linker.com/", link),
