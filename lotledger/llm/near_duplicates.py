@@ -129,6 +129,8 @@ def _links_in_group(batch: pa.Table) -> pa.Table:
     band that it shares. Pairs that a link found here has joined are done.
     """
     sketches = np.array([np.frombuffer(s, np.uint8) for s in batch.column("sketch").to_pylist()])
+    # Groups are formed by these; sketches hold only the bins' low bytes, which may agree where bands do not.
+    bands = batch.column("bands").combine_chunks().flatten().to_numpy().reshape(len(sketches), -1)
     rep, component = batch.column("rep").to_numpy(), batch.column("component").to_numpy().copy()
     left = batch.column("left").to_numpy(zero_copy_only=False)
     right = batch.column("right").to_numpy(zero_copy_only=False)
@@ -140,11 +142,9 @@ def _links_in_group(batch: pa.Table) -> pa.Table:
     sizes, links = np.diff(bounds), []
     for i in np.flatnonzero(left).tolist():
         others = np.flatnonzero(right & (component != component[i]) & ((rep > rep[i]) | (not one_block)))
-        equal = sketches[others] == sketches[i]
-        near = equal.sum(1) >= ALIKE_BINS
-        others, equal = others[near], equal[near]
+        others = others[(sketches[others] == sketches[i]).sum(1) >= ALIKE_BINS]
         least, most = np.minimum(sizes[others], sizes[i]), np.maximum(sizes[others], sizes[i])
-        first = equal.reshape(-1, BINS // BAND_BINS, BAND_BINS).all(2).argmax(1) == place
+        first = (bands[others] == bands[i]).argmax(1) == place
         others = others[first & (100 * least >= SIMILAR_PERCENT * most)]
         if not len(others):
             continue
@@ -167,11 +167,11 @@ def _remaining_links(groups: DataFrame, classes: DataFrame, components: DataFram
                                         F.count("*").alias("n")).where("lo < hi")
              .select("band", F.ceil(F.col("n") / BLOCK_CLASSES).cast("int").alias("blocks")))
     block = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
-    rows = (placed.join(mixed, "band").join(classes.select("rep", "sketch"), "rep")
+    rows = (placed.join(mixed, "band").join(classes.select("rep", "sketch", "bands"), "rep")
             .join(texts.select(F.col("doc_id").alias("rep"), "text"), "rep").withColumn("block", block))
     dealt = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     i, j = F.least("block", "other"), F.greatest("block", "other")
-    dealt = dealt.select("band", i.alias("i"), j.alias("j"), "place", "rep", "component", "sketch", "text",
+    dealt = dealt.select("band", i.alias("i"), j.alias("j"), "place", "rep", "component", "sketch", "bands", "text",
                          (F.col("block") == i).alias("left"), (F.col("block") == j).alias("right"))
     return dealt.groupBy("band", "i", "j").applyInArrow(_links_in_group, "a long, b long")
 

@@ -104,6 +104,14 @@ def test_near_duplicates(spark, docs, texts):
     assert near_duplicates.near_duplicate_components(spark, docs.where("doc_id < 0")).count() == 0
 
 
+def test_pair_whose_earlier_band_agrees_in_low_bytes_only():
+    n = near_duplicates.BINS // near_duplicates.BAND_BINS
+    bands = [[10 * k + (k == 0) * i for k in range(n)] for i in range(2)]
+    group = pa.table({"place": [1, 1], "rep": [4, 7], "component": [4, 7], "sketch": [bytes(near_duplicates.BINS)] * 2,
+                      "bands": bands, "text": ["ba ko ri tu ba ko"] * 2, "left": [True] * 2, "right": [True] * 2})
+    assert near_duplicates._links_in_group(group).to_pylist() == [{"a": 4, "b": 7}]
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(99, 98), (7, 7), (None, 3)], "x long, y long")
     got = {r.node: r.component for r in components.connected_components(spark, edges).collect()}
