@@ -62,7 +62,7 @@ def key_rows(shard: int, keys: np.ndarray, buckets: int, width: int = 5) -> pa.T
     again = np.concatenate([[False], keys[1:] == keys[:-1]]) if len(keys) else np.zeros(0, bool)
     third = again & np.concatenate([[False], again[:-1]]) if len(keys) else again
     keys = keys[~third]
-    bucket = (keys % np.uint64(buckets)).astype(np.int32)
+    bucket = key_buckets(keys, buckets, width)
     order = np.argsort(bucket, kind="stable")
     keys, bucket = keys[order], bucket[order]
     bounds = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
@@ -72,6 +72,11 @@ def key_rows(shard: int, keys: np.ndarray, buckets: int, width: int = 5) -> pa.T
                                       pa.binary())})
 
 
+def key_buckets(keys: np.ndarray, buckets: int, width: int = 5) -> np.ndarray:
+    """The bucket of each key, by its first ``width`` bytes: what looks equal later is in one bucket."""
+    return ((keys >> np.uint64(64 - 8 * width)) % np.uint64(buckets)).astype(np.int32)
+
+
 def short_keys(keys: np.ndarray, width: int) -> np.ndarray:
     """The first ``width`` of the eight bytes of each key, highest first."""
     return np.ascontiguousarray(keys.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :width])
@@ -95,15 +100,18 @@ def repeated_keys(rows: DataFrame, width: int = 5) -> DataFrame:
     """
     def run(table: pa.Table) -> pa.Table:
         parts = [long_keys(k.as_py(), width) for k in table.column("keys")]
-        keys = np.concatenate(parts)
-        ordered = np.sort(keys)
+        ordered = np.sort(np.concatenate(parts))
         repeated = tb.distinct(ordered[1:][ordered[1:] == ordered[:-1]])
-        out = [tb.distinct(p[held_in(p, repeated, width)]) for p in parts]
-        return pa.table({"shard": table.column("shard"),
-                         "keys": pa.array([short_keys(k, width).tobytes() for k in out], pa.binary())})
+        return pa.table({"shard": table.column("shard"), "keys": held_keys(parts, repeated, width)})
     return rows.groupBy("bucket").applyInArrow(run, "shard int, keys binary")
 
 
+def held_keys(parts: list, ordered: np.ndarray, width: int = 5) -> pa.Array:
+    """For each part, packed, which of the ordered distinct keys it has."""
+    out = [tb.distinct(p[held_in(p, ordered, width)]) for p in parts]
+    return pa.array([short_keys(k, width).tobytes() for k in out], pa.binary())
+
+
 def held_in(keys: np.ndarray, ordered: np.ndarray, width: int = 5) -> np.ndarray:
     """Which keys (by their first bytes) are among the ordered distinct ones."""
     if not len(ordered):

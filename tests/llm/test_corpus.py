@@ -63,6 +63,25 @@ def test_repeated_text(spark, docs, texts):
     assert empty.count() == 0 and set(empty.columns) == {"doc_id", "bucket", "shard", "removed"}
 
 
+def test_repeated_text_around_a_common_line(spark, monkeypatch):
+    rng, line = random.Random(8), "all rights are reserved here"
+    tails = [" ".join(rng.choice(WORDS) for _ in range(12)) for _ in range(30)]
+    texts = [(i, f"{rng.choice(tails)} {line} {rng.choice(tails)}") for i in range(400)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").withColumns({"bucket": F.lit(1), "shard": F.lit(1)})
+    monkeypatch.setattr(suffix_dedup, "NAME_BYTES", 4000)
+    monkeypatch.setattr(suffix_dedup.sh, "SHARD_BYTES", 4000)
+    test_repeated_text(spark, docs, texts)
+    shards = suffix_dedup.sh.shard_count(docs)
+    sizes = collections.Counter()
+    for row in suffix_dedup.named_passages(suffix_dedup.sh.pack_documents(docs, shards), shards).collect():
+        if row.bucket < shards:
+            _, _, lengths, data = suffix_dedup._unpack_passages(bytes(row.passages))
+            names = suffix_dedup._runs(data, np.concatenate([[0], np.cumsum(lengths)]))[3]
+            for name, length in zip(names.tolist(), lengths.tolist(), strict=True):
+                sizes[name] += length
+    assert 0 < max(sizes.values()) <= 4000
+
+
 @pytest.mark.parametrize("limit", [0, 1 << 20])
 def test_suffix_order(limit):
     rng = random.Random(limit)
