@@ -74,6 +74,14 @@ def digits_text(c) -> Column:
     return F.when(c.rlike("^[0-9]+$") & ~c.endswith("\n"), F.regexp_replace(c, "^0+(?=[0-9])", ""))
 
 
+def signed_digits_text(c) -> Column:
+    """The integer without '+', leading zeros and the ASCII white space around it, else NULL."""
+    number = F.regexp_extract(col(c), "\\A[ \\t-\\r]*([+-]?[0-9]+)[ \\t-\\r]*\\z", 1)
+    digits = F.regexp_replace(number, "^[+-]?0*(?=[0-9])", "")
+    return F.when(number != "", F.when(number.startswith("-") & (digits != "0"), F.concat(F.lit("-"), digits))
+                  .otherwise(digits))
+
+
 def is_number_text(c) -> Column:
     return strip(c).rlike(NUMBER_RE)
 

@@ -95,18 +95,31 @@ def extract_sample_attributes(records: DataFrame) -> DataFrame:
                        _value_of(F.col("rest")).alias("value"))
 
 
-def merge_repeated_attributes(latest: DataFrame) -> DataFrame:
-    """(sample_id, key, value) from newest captures; repeated keys merged in order."""
-    mapped = with_attribute_map(latest.select("sample_id", "body"))
-    return mapped.select("sample_id", F.explode("attributes").alias("key", "value"))
+def newest_attributes(records: DataFrame, **more: Column) -> DataFrame:
+    """(sample_id, attributes) of each sample's newest capture, with ``more`` columns of that record.
+
+    Records are parsed before the newest one is picked, so only attributes are
+    shuffled, never the long free text. Captures of one time are copies; a
+    hash of the body only makes the choice total.
+    """
+    parsed = with_attribute_map(records.select(
+        "sample_id", "captured_at", "body", F.xxhash64("body").alias("_digest"),
+        *[column.alias(name) for name, column in more.items()])).drop("body")
+    newest = parsed.groupBy("sample_id").agg(F.max_by(
+        F.struct("attributes", *more), F.struct("captured_at", "_digest")).alias("_newest"))
+    return newest.select("sample_id", "_newest.*")
+
+
+def merge_repeated_attributes(newest: DataFrame) -> DataFrame:
+    """(sample_id, key, value) from attribute maps, in which repeated keys are merged in order."""
+    return newest.select("sample_id", F.explode("attributes").alias("key", "value"))
 
 
-def widen_attributes(latest: DataFrame, keys: list[str], names: dict | None = None) -> DataFrame:
-    """One row per sample with one column per chosen key (NULL where absent)."""
+def widen_attributes(newest: DataFrame, keys: list[str], names: dict | None = None) -> DataFrame:
+    """One row per sample with one column per chosen key of its attribute map (NULL where absent)."""
     names = names or {}
-    mapped = with_attribute_map(latest.select("sample_id", "body"))
     amap = F.col("attributes")
-    return mapped.select("sample_id", *[F.try_element_at(amap, F.lit(k)).alias(names.get(k, k))
+    return newest.select("sample_id", *[F.try_element_at(amap, F.lit(k)).alias(names.get(k, k))
                                         for k in keys])
 
 

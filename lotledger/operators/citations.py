@@ -150,8 +150,9 @@ def product_citations(products: DataFrame, parsed: DataFrame, on_error: str = "q
     pages = parsed.select(F.col("query_vendor").alias("search_vendor"),
                           F.col("query_code").alias("search_code"), "no_matches", "hits")
     joined = keys.join(pages, ["search_vendor", "search_code"], "left")
+    # Companies trade under longer names that contain a searched one, so the search term decides how hits match.
     resolved = resolve_counts(joined, F.col("search_vendor"), F.col("search_code"),
-                              F.col("match_mode"))
+                              page_match_mode(F.col("search_vendor")))
     flagged = resolved.withColumn(
         "errors", F.when(F.col("status").isin("ok", "no_matches"), F.array().cast("array<string>"))
         .otherwise(F.array(F.concat(F.lit("citations="), F.col("status")))))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from lotledger import rules as R
 from lotledger.functions.text import (chop_end, digits_text, int_text, is_int_text, is_number_text,
                                       lstrip_chars, nullif_empty, number_value, rstrip_chars,
-                                      strip, strip_chars)
+                                      signed_digits_text, strip, strip_chars)
 
 CST = "Cell Signaling Technology"
 
@@ -136,7 +136,10 @@ def apply_catalog_rule(df: DataFrame, raw: str, vendor: str, out: str = "catalog
 
 def apply_lot_rule(df: DataFrame, raw: str, vendor: str, out: str = "lot_number",
                    error: str = "lot_number_error", blanks=R.LOT_BLANKS) -> DataFrame:
-    """Canonical lot number under the canonical vendor's rule set."""
+    """Canonical lot number under the canonical vendor's rule set.
+
+    Where a lot must be a number, a sign and spaces around it are allowed.
+    """
     p = f"_{out}_"
     c, v = F.col(raw), F.col(vendor)
     l2 = F.col(p + "l2")
@@ -149,8 +152,8 @@ def apply_lot_rule(df: DataFrame, raw: str, vendor: str, out: str = "lot_number"
     ], [
         (p + "canon",
          F.when(v == "Abcam", F.when(l2.startswith(R.ABCAM_LOT_PREFIX) | l2.isin(*R.ABCAM_LOT_KEEP), l2)
-                .otherwise(digits_text(F.col(p + "u"))))
-         .when(v == "Active Motif", digits_text(l2))
+                .otherwise(signed_digits_text(F.col(p + "u"))))
+         .when(v == "Active Motif", signed_digits_text(l2))
          .when(v == "Diagenode", F.replace(l2, F.lit("-"), F.lit("")))
          .when(v == "Millipore", F.when(l2.startswith("dam"), F.upper(l2)).otherwise(l2))
          .otherwise(l2)),

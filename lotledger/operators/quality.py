@@ -23,11 +23,6 @@ def collect_errors(*entries: Column) -> Column:
     return F.array_sort(F.filter(F.array(*entries), lambda e: e.isNotNull()))
 
 
-def error_rules(errors: Column) -> Column:
-    """Rule names of an errors array."""
-    return F.transform(errors, lambda e: F.substring_index(e, "=", 1))
-
-
 def enforce_rules(df: DataFrame, on_error: str = "fail", errors_col: str = "errors",
                   label: str = "row"):
     """Apply the gate.

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger import rules as R
+from lotledger.functions.text import WS
 from lotledger.operators.validations import (pivot_validations_by_lot,
                                              pivot_validations_by_product, validation_counts)
 from lotledger.schemas import LOT, MATRIX_CELLS, PRODUCT, SUMMARY_COLUMNS, USAGE_KEYS
@@ -96,6 +97,31 @@ def order_summary(summary: DataFrame) -> DataFrame:
     return summary.orderBy(*USAGE_KEYS)
 
 
+def summary_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """What differs between two summary reports: one row per key that was added, removed or changed.
+
+    ``changed_columns`` names the columns whose values differ, in order; two
+    NULLs are equal, and NULL differs from 0 and false. The usage and citation
+    counts of both reports stand beside each other, NULL where a report lacks
+    the row. Equal reports give no rows.
+    """
+    others = [c for c in SUMMARY_COLUMNS if c not in USAGE_KEYS]
+
+    def side(summary, name):
+        return summary.select(*USAGE_KEYS, F.struct(*others).alias(name))
+    same_key = [F.col(f"o.{k}").eqNullSafe(F.col(f"n.{k}")) for k in USAGE_KEYS]
+    both = side(old, "old").alias("o").join(side(new, "new").alias("n"), same_key, "full").select(
+        *[F.coalesce(f"o.{k}", f"n.{k}").alias(k) for k in USAGE_KEYS], "old", "new")
+    gone, came = F.col("new").isNull(), F.col("old").isNull()
+    differing = F.filter(F.array(*[F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c))
+                                   for c in sorted(others)]), lambda name: name.isNotNull())
+    changed = F.when(gone | came, F.array().cast("array<string>")).otherwise(differing)
+    status = F.when(came, F.lit("added")).when(gone, F.lit("removed")).otherwise(F.lit("changed"))
+    counts = [F.col(f"{run}.{c}").alias(f"{run}_{c}") for c in ("n_experiments", "n_citations") for run in ("old", "new")]
+    return (both.select(*USAGE_KEYS, status.alias("status"), changed.alias("changed_columns"), *counts)
+            .where((F.col("status") != "changed") | (F.size("changed_columns") > 0)))
+
+
 # ---------------------------------------------------------------- analytics
 
 def top_products_by_target(samples: DataFrame, k: int = 10) -> DataFrame:
@@ -118,6 +144,19 @@ def unvalidated_used_lots(samples: DataFrame, counts: DataFrame) -> DataFrame:
                       F.coalesce(F.col("product_validated"), F.lit(False)).alias("product_validated"))
 
 
+def join_known(samples: DataFrame, facts: DataFrame, keys: list[str]) -> DataFrame:
+    """Left equi-join of samples with one row of facts per key; samples without a full key get NULLs.
+
+    Many samples name no lot. Their keys are all NULL, and a plain join would
+    send them to one task. Here their first key part is their own id behind a
+    mark that no real value starts with, which spreads them.
+    """
+    first, *others = keys
+    full = F.size(F.filter(F.array(*keys), lambda part: part.isNull())) == 0
+    dealt = samples.withColumn("_key", F.when(full, F.col(first)).otherwise(F.concat(F.lit("\0"), "sample_id")))
+    return dealt.join(facts.withColumnRenamed(first, "_key"), ["_key", *others], "left").drop("_key")
+
+
 def sample_validation_status(samples: DataFrame, counts: DataFrame) -> DataFrame:
     """Passed and failed test counts of each sample's lot and product.
 
@@ -132,8 +171,7 @@ def sample_validation_status(samples: DataFrame, counts: DataFrame) -> DataFrame
             F.sum(F.when(F.col("result") == "Failed", F.col("n_tests")).otherwise(0)).cast("long")
             .alias(f"{prefix}_failed"))
     s = samples.select("sample_id", *LOT)
-    out = s.join(passed_failed(LOT, "lot"), LOT, "left").join(passed_failed(PRODUCT, "product"),
-                                                              PRODUCT, "left")
+    out = join_known(join_known(s, passed_failed(LOT, "lot"), LOT), passed_failed(PRODUCT, "product"), PRODUCT)
     return out.select("sample_id", "lot_passed", "lot_failed", "product_passed", "product_failed")
 
 
@@ -145,7 +183,7 @@ def lot_near_duplicates(lots: DataFrame) -> DataFrame:
     """
     from pyspark.sql import Window
     distinct = lots.dropna(subset=LOT).select(*LOT).distinct().withColumn(
-        "folded", F.upper(F.regexp_replace("lot_number", "\\s+", "")))
+        "folded", F.upper(F.regexp_replace("lot_number", f"{WS}+", "")))
     group = Window.partitionBy(*PRODUCT, "folded")
     counted = distinct.withColumn("n_variants", F.count(F.lit(1)).over(group))
     return counted.where(F.col("n_variants") > 1).select(*LOT, "folded", "n_variants")
@@ -188,10 +226,9 @@ def approx_top_lots(samples: DataFrame, min_share: float = 0.01) -> DataFrame:
     and a hot lot costs one row per task before the shuffle; only the
     threshold uses the total.
     """
-    used = samples.dropna(subset=LOT)
-    per = used.groupBy(*LOT).agg(F.count(F.lit(1)).alias("est_samples"))
-    # The total is exactly one row, so broadcasting it is bounded.
-    total = used.agg(F.count(F.lit(1)).alias("_n")).withColumn("_one", F.lit(1))
+    per = samples.dropna(subset=LOT).groupBy(*LOT).agg(F.count(F.lit(1)).alias("est_samples"))
+    # The total is exactly one row, so broadcasting it is bounded. It adds up the same counts.
+    total = per.agg(F.sum("est_samples").alias("_n")).withColumn("_one", F.lit(1))
     return (per.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
             .where(F.col("est_samples") >= F.col("_n") * min_share).select(*LOT, "est_samples"))
 
@@ -207,8 +244,9 @@ def lot_validation_coverage(samples: DataFrame, counts: DataFrame) -> DataFrame:
     passed = counts.where((F.col("result") == "Passed") & (F.col("n_tests") > 0))
     lots = passed.select(*LOT).distinct().withColumn("_lot_ok", F.lit(True))
     products = passed.select(*PRODUCT).distinct().withColumn("_product_ok", F.lit(True))
-    flagged = (samples.where(F.col("experiment").isNotNull()).select("experiment", *LOT)
-               .join(lots, LOT, "left").join(products, PRODUCT, "left"))
+    flagged = join_known(join_known(
+        samples.where(F.col("experiment").isNotNull()).select("sample_id", "experiment", *LOT), lots, LOT),
+        products, PRODUCT)
     out = flagged.groupBy("experiment").agg(
         F.count(F.lit(1)).alias("n_samples"),
         F.count(F.col("_lot_ok")).alias("n_lot_passed"),

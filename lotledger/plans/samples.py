@@ -1,10 +1,11 @@
 """Sample jobs: listing + captured records -> raw samples -> clean samples.
 
-Plan shape: the newest record per sample is picked with one aggregation on
-sample_id, the listing is filtered to ChIP assays and de-duplicated, and the
-two meet in one equi-join on sample_id. Parsing the attributes and every
-cleaning rule are row-local projections after that, so the clean table costs
-no further shuffle.
+Plan shape: records are parsed where they are read, the newest attributes per
+sample are picked with one aggregation on sample_id, the listing is filtered
+to ChIP assays and de-duplicated, and the two meet in one equi-join on
+sample_id. Every cleaning rule is a row-local projection after that, so the
+clean table costs no further shuffle. It is written with its quarantine in
+one pass over the checked rows.
 """
 
 from __future__ import annotations
@@ -14,9 +15,10 @@ from pyspark.sql import functions as F
 
 from lotledger import rules as R
 from lotledger.operators import captures, normalize
-from lotledger.operators.attributes import with_attribute_map
+from lotledger.operators.attributes import newest_attributes
 from lotledger.operators.quality import collect_errors, enforce_rules, error_entry
-from lotledger.sources.stages import publish
+from lotledger.session import materialize
+from lotledger.sources.stages import publish, publish_checked
 from lotledger.sources.tables import read_capture, read_sample_index, read_sample_listing_csv
 
 # Attribute keys read by the cleaning rules.
@@ -47,24 +49,18 @@ def release_date(body) -> Column:
 def raw_samples_from(listing: DataFrame, records: DataFrame, with_release: bool = False) -> DataFrame:
     """One row per listed ChIP sample with the attribute map of its newest record.
 
-    Non-ChIP assays are dropped before any record is parsed, and records of
-    other samples never reach the parser (the join is on the filtered ids).
-    A sample with no record has NULL attributes; a record without
-    characteristic lines gives an empty map.
+    Non-ChIP assays are dropped from the listing first. Record bodies are
+    parsed in the scan and never shuffled. A sample with no record has NULL
+    attributes; a record without characteristic lines gives an empty map.
     """
     index = captures.distinct_samples(captures.chip_sample_index(listing))
-    latest = captures.latest_sample_captures(records).select("sample_id", "body")
-    release = [release_date("body").alias("public_on")] if with_release else []
-    return with_attribute_map(attach_attributes(index, latest)).select(
+    release = {"public_on": release_date("body")} if with_release else {}
+    return attach_attributes(index, newest_attributes(records, **release)).select(
         "sample_id", "sample_name", "experiment", "na_accession", "center", "attributes", *release)
 
 
 def attach_attributes(index: DataFrame, per_sample: DataFrame) -> DataFrame:
-    """Left equi-join of the sample index with per-sample records or attributes on sample_id.
-
-    Joining before parsing means only listed ChIP samples are parsed; a
-    listed sample without a capture keeps NULL columns.
-    """
+    """Left equi-join of the sample index with per-sample attributes; without a capture they are NULL."""
     return index.join(per_sample, "sample_id", "left")
 
 
@@ -132,6 +128,11 @@ def project_clean_samples(df: DataFrame, *extra: str) -> DataFrame:
     return df.select(*CLEAN_COLUMNS, *extra)
 
 
+def checked_samples(raw: DataFrame) -> DataFrame:
+    """Published columns of every raw sample and the ``errors`` that keep it out of the clean table."""
+    return project_clean_samples(flag_samples(raw), "errors")
+
+
 def clean_samples_from(raw: DataFrame, on_error: str = "quarantine"):
     """Canonical sample table.
 
@@ -139,7 +140,7 @@ def clean_samples_from(raw: DataFrame, on_error: str = "quarantine"):
     holds (sample_id, errors); on_error='fail' returns the clean table and
     stops the job at the first rejected sample.
     """
-    flagged = project_clean_samples(flag_samples(raw), "errors")
+    flagged = checked_samples(raw)
     if on_error == "fail":
         return enforce_rules(flagged, "fail", label="sample")
     accepted, rejected = enforce_rules(flagged, "quarantine")
@@ -154,8 +155,8 @@ def clean_sample_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Canonical sample table of accepted ChIP samples, written with its quarantine."""
-    clean, rejected = clean_samples_from(raw_sample_table(spark, data_dir))
-    return publish(spark, "clean-samples", clean, quarantine=rejected)
+    return publish_checked(spark, "clean-samples", checked_samples(raw_sample_table(spark, data_dir)),
+                           CLEAN_COLUMNS, ["sample_id", "errors"])
 
 
 def quarantined_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,8 +210,11 @@ def carry_forward_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     This reproduces the old behaviour on request; the clean table keeps gaps
     NULL. The order is the number after 'GSM'.
     """
-    clean = clean_sample_table(spark, data_dir).withColumn(
-        "order_key", F.regexp_extract("sample_id", "([0-9]+)", 1).try_cast("long"))
+    # Written first: gaps are filled from two branches, which would each clean all samples.
+    clean = materialize(spark, clean_sample_table(spark, data_dir).select(
+        F.regexp_extract("sample_id", "([0-9]+)", 1).try_cast("long").alias("order_key"), "sample_id",
+        "beads_amount", "beads_value", "beads_unit", "chromatin_amount", "chromatin_value", "chromatin_unit"),
+        "amounts-in-order")
     filled = normalize.carry_forward_amounts(clean, "order_key")
     return filled.select("sample_id", "beads_amount", "beads_value", "beads_unit",
                          "chromatin_amount", "chromatin_value", "chromatin_unit")

@@ -9,21 +9,38 @@ from lotledger import rules as R
 from lotledger.operators import summary as SM
 from lotledger.operators import validations as V
 from lotledger.operators.citations import parsed_search_pages, product_citations
-from lotledger.plans.samples import clean_sample_table
+from lotledger.operators.captures import latest_validation_captures as latest_captures
+from lotledger.plans.samples import clean_sample_table, clean_samples_from, raw_samples_from
 from lotledger.plans.validations import validation_test_table
 from lotledger.schemas import LOT
 from lotledger.session import materialize
 from lotledger.sources.stages import publish
-from lotledger.sources.tables import read_capture
+from lotledger.sources.tables import read_capture, read_sample_index
 
 
 def reagent_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per experiment, target and lot: usage, cohort use, citations, validation matrices."""
-    groups = materialize(spark, SM.usage_groups(clean_sample_table(spark, data_dir)), "usage-groups")
-    citations, _ = product_citations(SM.products_in_use(groups),
-                                     parsed_search_pages(read_capture(spark, data_dir, "citation_search_pages")))
-    summary = SM.reagent_summary_from_groups(groups, citations, validation_counts_table(spark, data_dir))
-    return publish(spark, "reagent-summary", summary)
+    """Per experiment, target and lot: usage, cohort use, citations, validation matrices; in key order."""
+    return publish(spark, "reagent-summary", SM.order_summary(summary_as_of(spark, data_dir)))
+
+
+def summary_as_of(spark: SparkSession, data_dir: str, before: str | None = None) -> DataFrame:
+    """The reagent summary as it was before a UTC time: later captures are left out, the listing is not."""
+    def captured(name):
+        table = read_capture(spark, data_dir, name)
+        return table if before is None else table.where(F.col("captured_at") < F.lit(before).cast("timestamp"))
+    clean, _ = clean_samples_from(raw_samples_from(read_sample_index(spark, data_dir), captured("sample_records")))
+    groups = materialize(spark, SM.usage_groups(clean), "usage-groups")
+    citations, _ = product_citations(SM.products_in_use(groups), parsed_search_pages(captured("citation_search_pages")))
+    latest = latest_captures(captured("validation_pages")).select("capture_id", "crawl_id", "page_no", "body")
+    tests, _ = V.validation_table_from(latest)
+    counts = materialize(spark, V.validation_counts(tests), "validation-counts")
+    return SM.reagent_summary_from_groups(groups, citations, counts)
+
+
+def reagent_summary_changes(spark: SparkSession, data_dir: str, before: str = "2014-01-01 00:00:00") -> DataFrame:
+    """What the captures since a UTC time changed in the reagent summary."""
+    old, new = (materialize(spark, summary_as_of(spark, data_dir, time), "summary-run") for time in (before, None))
+    return publish(spark, "reagent-summary-changes", SM.summary_changes(old, new))
 
 
 def validation_counts_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,10 +86,13 @@ def extract_validations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validation_page_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Advertised page numbers per crawl and whether each was captured."""
-    manifest, _ = V.validation_page_manifest(read_capture(spark, data_dir, "validation_index"),
-                                             _pages(spark, data_dir))
-    return manifest
+    """Advertised page numbers per crawl and whether each was captured.
+
+    Written with the index pages that have no readable total.
+    """
+    manifest, bad_index = V.validation_page_manifest(read_capture(spark, data_dir, "validation_index"),
+                                                     _pages(spark, data_dir))
+    return publish(spark, "page-manifest", manifest, quarantine=bad_index)
 
 
 # Reference SQL for the newest capture per page (tables registered under their names).

@@ -15,6 +15,7 @@ from lotledger.operators import captures
 from lotledger.operators import normalize as N
 from lotledger.operators.pages import parse_validation_pages
 from lotledger.plans import samples as S
+from lotledger.session import materialize
 from lotledger.sources.tables import read_capture, read_sample_index
 
 ATTRIBUTE_KEYS = ["Sex", "donor_sex", "sex", "chip_antibody", "chip_antibody_provider",
@@ -23,8 +24,7 @@ ATTRIBUTE_KEYS = ["Sex", "donor_sex", "sex", "chip_antibody", "chip_antibody_pro
 
 def newest_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """(sample_id, attributes) of the newest capture of every captured sample."""
-    latest = captures.latest_sample_captures(read_capture(spark, data_dir, "sample_records"))
-    return A.with_attribute_map(latest.select("sample_id", "body")).select("sample_id", "attributes")
+    return A.newest_attributes(read_capture(spark, data_dir, "sample_records"))
 
 
 def _distinct_values(spark, data_dir, *keys: str) -> DataFrame:
@@ -40,14 +40,12 @@ def extract_sample_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_repeated_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One merged value per newest capture and attribute key."""
-    latest = captures.latest_sample_captures(read_capture(spark, data_dir, "sample_records"))
-    return A.merge_repeated_attributes(latest)
+    return A.merge_repeated_attributes(newest_attributes(spark, data_dir))
 
 
 def widen_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chosen attribute keys as columns, one row per captured sample."""
-    latest = captures.latest_sample_captures(read_capture(spark, data_dir, "sample_records"))
-    return A.widen_attributes(latest, ATTRIBUTE_KEYS, {"Sex": "sex_upper"})
+    return A.widen_attributes(newest_attributes(spark, data_dir), ATTRIBUTE_KEYS, {"Sex": "sex_upper"})
 
 
 def resolve_sex(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,11 +149,11 @@ def curated_list_usage(spark: SparkSession, data_dir: str) -> DataFrame:
                                     "lot_number": "raw_lot"}),
         "raw_vendor", "raw_catalog_id", "raw_lot")
     error = F.col("vendor_error") | F.col("catalog_id_error") | F.col("lot_number_error")
-    clean = S.clean_sample_table(spark, data_dir)
-    by_product = clean.dropna(subset=["vendor", "catalog_id"]).groupBy("vendor", "catalog_id") \
-        .agg(F.count(F.lit(1)).alias("product_samples"))
-    by_lot = clean.dropna(subset=["vendor", "catalog_id", "lot_number"]) \
-        .groupBy("vendor", "catalog_id", "lot_number").agg(F.count(F.lit(1)).alias("lot_samples"))
+    # Samples are counted per lot once (no lot is a group of its own); products add those counts up.
+    lots = materialize(spark, S.clean_sample_table(spark, data_dir).dropna(subset=["vendor", "catalog_id"]).groupBy(
+        "vendor", "catalog_id", "lot_number").agg(F.count(F.lit(1)).alias("lot_samples")), "samples-per-lot")
+    by_product = lots.groupBy("vendor", "catalog_id").agg(F.sum("lot_samples").alias("product_samples"))
+    by_lot = lots.dropna(subset=["lot_number"])
     joined = keyed.withColumn("error", error).join(by_product, ["vendor", "catalog_id"], "left") \
         .join(by_lot, ["vendor", "catalog_id", "lot_number"], "left")
     return joined.select(

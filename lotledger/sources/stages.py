@@ -110,6 +110,25 @@ def publish(spark: SparkSession, label: str, table: DataFrame,
     return read_published(spark, path, t_type, q_type)
 
 
+def publish_checked(spark: SparkSession, label: str, checked: DataFrame, columns: list[str],
+                    quarantine_columns: list[str]) -> DataFrame:
+    """Write rows with an ``errors`` array as a table and its quarantine; return the table read back.
+
+    Each row is made once and goes to the side that its errors name, so the
+    rules in front of it run once. Stored like the result of ``publish``.
+    """
+    from pyspark.sql import functions as F
+
+    from lotledger.session import new_work_dir
+    t_type, q_type = checked.select(*columns).schema, checked.select(*quarantine_columns).schema
+    accepted = F.size("errors") == 0
+    sides = checked.select(F.when(accepted, F.struct(*columns)).alias("row"),
+                           F.when(~accepted, F.struct(*quarantine_columns)).alias("rejected"), accepted.alias("accepted"))
+    path = write_once(spark, f"{new_work_dir(spark, label)}/table",
+                      lambda path: sides.write.mode("error").partitionBy("accepted").parquet(path))
+    return read_published(spark, path, t_type, q_type)
+
+
 def read_published(spark: SparkSession, path: str, table_type: T.StructType,
                    quarantine_type: T.StructType, side: str = "table") -> DataFrame:
     """One side of a table written by ``publish`` with a quarantine.

@@ -14,6 +14,12 @@ from pyspark.sql import types as T
 
 from lotledger.functions.text import nullif_empty
 from lotledger.schemas import CAPTURE_SCHEMAS, SAMPLE_INDEX_COLUMNS
+from lotledger.sources.records import csv_records
+
+# How the fields of one CSV record are read: text exactly as written, quotes doubled.
+CSV_FIELD_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+                     "nullValue": "", "emptyValue": "", "mode": "FAILFAST", "maxCharsPerColumn": "-1",
+                     "lineSep": "\u0000"}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -31,17 +37,24 @@ def read_sample_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_capture(spark, data_dir, "sample_listing").select(*SAMPLE_INDEX_COLUMNS)
 
 
+def _ddl(schema: T.StructType) -> str:
+    return ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in schema.fields)
+
+
 def read_sample_listing_csv(spark: SparkSession, path: str) -> DataFrame:
     """A sample listing exported as CSV: headers lose surrounding spaces and '#'.
 
     The export names its columns 'GEO Accession', 'Sample Name', 'Experiment',
     'NA Accession' and 'Center', in any order; a missing one is an error and
     others are ignored. An empty field, quoted or not, is NULL. All other text
-    stays exactly as written.
+    stays exactly as written. Large files are read by many tasks. If ``path``
+    is a folder, its files must have the same headers.
     """
-    raw = (spark.read.option("header", True).option("inferSchema", False).option("multiLine", True)
-           .option("escape", '"').csv(path))
-    raw = raw.toDF(*[c.strip(" #") for c in raw.columns])
+    headers = spark.read.option("header", True).option("escape", '"').csv(path).columns
+    schema = T.StructType([T.StructField(c.strip(" #"), T.StringType()) for c in headers])
+    raw = (csv_records(spark, path).where(~F.col("is_first"))
+           .select(F.from_csv("record", _ddl(schema), CSV_FIELD_OPTIONS).alias("f"))
+           .select("f.*"))
     names = {"GEO Accession": "sample_id", "Sample Name": "sample_name",
              "Experiment": "experiment", "NA Accession": "na_accession", "Center": "center"}
     return raw.select(*[nullif_empty(F.col(f"`{k}`")).alias(v) for k, v in names.items()])

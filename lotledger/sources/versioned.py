@@ -2,11 +2,11 @@
 
 A versioned table is a folder of snapshot folders plus commit markers. A
 commit writes every part of the new version into a fresh folder first and
-only then creates the marker file '_commit-<seq>', which names the folder. The
-marker's name depends on the sequence number alone and it is never
+only then puts the marker file '_commit-<seq>' in place, which names the folder.
+The marker's name depends on the sequence number alone and it is never
 overwritten, so of two writers that start from the same version only one can
-commit. A reader takes the highest marker with content, and nothing is ever
-deleted.
+commit. A writer that stops before leaves no marker and blocks nobody. A
+reader takes the highest marker, and nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -71,19 +71,36 @@ def commit_version(spark: SparkSession, table_dir: str, parts: dict[str, DataFra
     writer committed since, the commit is refused rather than silently
     losing that writer's changes.
     """
-    if current_version(spark, table_dir) != expected:
+    # A marker without content is what an earlier writer left that stopped; its number is passed over.
+    known = _sequences(spark, table_dir)
+    current = next(((n, name) for n in reversed(known) if (name := _folder(spark, table_dir, n))), None)
+    if current != expected:
         raise RuntimeError(f"{table_dir} changed while a new version was being written")
     folder = f"v-{uuid.uuid4().hex[:16]}"
     for name, df in parts.items():
         df.write.mode("error").parquet(f"{table_dir}/{folder}/{name}")
-    seq = (expected[0] if expected else 0) + 1
-    fs, marker = _fs(spark, f"{table_dir}/{PREFIX}{seq:010d}")
-    try:
-        out = fs.create(marker, False)
-    except Py4JJavaError as refused:
-        raise RuntimeError(f"{table_dir}: version {seq} was committed by another writer") from refused
+    seq = max(known, default=0) + 1
+    # The marker is written in the version's own folder and then renamed, so it never appears half written.
+    fs, draft = _fs(spark, f"{table_dir}/{folder}/{PREFIX}draft")
+    out = fs.create(draft, False)
     try:
         out.write(bytearray(folder.encode("utf-8")))
     finally:
         out.close()
+    if not _renamed(spark, draft, _fs(spark, f"{table_dir}/{PREFIX}{seq:010d}")[1]):
+        raise RuntimeError(f"{table_dir}: version {seq} was committed by another writer")
     return seq, folder
+
+
+def _renamed(spark: SparkSession, source, target) -> bool:
+    """Rename without overwriting; False if the target is there already."""
+    options = spark._jvm.org.apache.hadoop.fs.Options.Rename
+    none = spark._sc._gateway.new_array(options, 0)
+    files = spark._jvm.org.apache.hadoop.fs.FileContext.getFileContext(source.toUri(), spark._jsc.hadoopConfiguration())
+    try:
+        files.rename(source, target, none)
+    except Py4JJavaError as refused:
+        if "FileAlreadyExists" in str(refused.java_exception):
+            return False
+        raise
+    return True
