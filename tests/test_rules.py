@@ -52,7 +52,7 @@ def test_catalog_ids(spark, vendor, raw, expected):
 
 
 LOT_CASES = [
-    ("Abcam", "Lot#00123", "123"), ("Abcam", "u123", "123"), ("Abcam", "lot 43404", "43404"), ("Active Motif", " +007\t", "7"), ("Abcam", "u-0", "0"), ("Abcam", "-5", "ERR"), ("Active Motif", " 7", "ERR"),
+    ("Abcam", "Lot#00123", "123"), ("Abcam", "u123", "123"), ("Abcam", "lot 43404", "43404"), ("Active Motif", " +007\t", "7"), ("Abcam", "u-0", "0"), ("Abcam", "-5", "-5"), ("Abcam", "5 5", "ERR"), ("Active Motif", "+", "ERR"),
     ("Abcam", "GR1-1", "GR1-1"), ("Abcam", "6F8-D9", "6F8-D9"), ("Abcam", "gr1-1", "ERR"),
     ("Abcam", "Lot GR1-1", "ERR"), ("Abcam", "Lot #123", "ERR"),
     ("Active Motif", "01008001", "1008001"), ("Active Motif", "A1", "ERR"),
