@@ -7,12 +7,13 @@ shingles into bin k. So every bin is filled, mostly within a round or two, and
 the share of equal bins of two sketches is concentrated around the similarity
 of the sets. Documents that agree on all bins of a band are compared.
 
-Work on large groups stays linear. Documents with equal sets are one class.
-In each group of classes that share a band, all are compared with the group's
-smallest one. Groups that still hold several components afterwards go through
-a task, in blocks, which compares the components' members: first by sketch,
-then, if these look alike, by whole sets. Only links that join components come
-out. No link is given up to save work.
+Documents with equal sets are one class. In each group of classes that share a
+band, all are compared with the group's smallest one, which joins most of a
+large group in one step. Members that stay outside the group's largest
+component are then compared with the others, in blocks: first by sketch, then,
+where these are alike, by whole sets. So a large group costs its size times
+the blocks of such outsiders. Only links that join components come out. No
+link is given up to save work.
 """
 
 from __future__ import annotations
@@ -36,8 +37,8 @@ BAND_BINS = 4
 #: Equal bins (of 128) below which a pair is taken to be unlike. At similarity 0.75 it has 96,
 #: with a standard deviation of 5.
 ALIKE_BINS = 64
-#: Classes of one band group compared with each other in one task.
-BLOCK_CLASSES = 1024
+#: Most classes of a block on average, and most distinct shingles.
+BLOCK_CLASSES, BLOCK_SHINGLES = 1024, 1 << 21
 
 _FULL = np.uint64(0xFFFFFFFFFFFFFFFF)
 _LOW = np.uint64((1 << 56) - 1)
@@ -73,6 +74,13 @@ SKETCHES = T.StructType([
     T.StructField("bands", T.ArrayType(T.LongType())), T.StructField("sketch", T.BinaryType())])
 
 
+MEMBERS = T.StructType([
+    T.StructField("band", T.LongType()), T.StructField("block", T.IntegerType()), T.StructField("probe_block", T.IntegerType()),
+    T.StructField("place", T.IntegerType()), T.StructField("rep", T.LongType()), T.StructField("component", T.LongType()),
+    T.StructField("sketch", T.BinaryType()), T.StructField("bands", T.ArrayType(T.LongType())),
+    T.StructField("probe", T.BooleanType()), T.StructField("outside", T.BooleanType())])
+
+
 def _sketch_batches(batches):
     multipliers = tb.mix(np.arange(1, BAND_BINS + 1, dtype=np.uint64)) | np.uint64(1)
     for batch in batches:
@@ -94,9 +102,11 @@ def _sketch_batches(batches):
                 pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * bands.shape[1], pa.int32()),
                                          pa.array(bands.view(np.int64).reshape(-1))),
                 pa.array([row.tobytes() for row in low], pa.binary())], SKETCHES.names)
+        tb.release_memory()
 
 
 @F.arrow_udf(T.BooleanType())
+@tb.memory_released
 def _linked(left: pa.Array, right: pa.Array) -> pa.Array:
     """Whether the two texts' whole shingle sets are similar enough."""
     out = []
@@ -122,30 +132,43 @@ def _confirmed(texts: DataFrame, pairs: DataFrame) -> DataFrame:
             .where(_linked("left", "right")).select("a", "b"))
 
 
-def _links_in_group(batch: pa.Table) -> pa.Table:
-    """Links that join components, among the classes of two blocks of one group.
-
-    Sketches choose the pairs, whole sets decide. A pair is left to the first
-    band that it shares. Pairs that a link found here has joined are done.
-    """
-    sketches = np.array([np.frombuffer(s, np.uint8) for s in batch.column("sketch").to_pylist()])
+def _alike(table: pa.Table):
+    """Yields each probe with the members of other components whose sketches are alike, each pair in one group only."""
+    sketches = np.array([np.frombuffer(s, np.uint8) for s in table.column("sketch").to_pylist()])
     # Groups are formed by these; sketches hold only the bins' low bytes, which may agree where bands do not.
-    bands = batch.column("bands").combine_chunks().flatten().to_numpy().reshape(len(sketches), -1)
-    rep, component = batch.column("rep").to_numpy(), batch.column("component").to_numpy().copy()
-    left = batch.column("left").to_numpy(zero_copy_only=False)
-    right = batch.column("right").to_numpy(zero_copy_only=False)
-    place, one_block = batch.column("place")[0].as_py(), bool((left & right).any())
-    parts = [(doc + first, elements) for first, offsets, data in tb.text_chunks(batch.column("text"))
+    bands = table.column("bands").combine_chunks().flatten().to_numpy().reshape(len(sketches), -1)
+    rep, component = table.column("rep").to_numpy(), table.column("component").to_numpy()
+    probe, outside = (table.column(c).to_numpy(zero_copy_only=False) for c in ("probe", "outside"))
+    place = table.column("place")[0].as_py()
+    for i in np.flatnonzero(probe).tolist():
+        others = np.flatnonzero(~probe & (component != component[i]) & (~outside | (rep > rep[i])))
+        others = others[(sketches[others] == sketches[i]).sum(1) >= ALIKE_BINS]
+        yield i, others[(bands[others] == bands[i]).argmax(1) == place]
+
+
+@tb.memory_released
+def _possible_links(table: pa.Table) -> pa.Table:
+    """The rows of a block that sketches leave in question."""
+    wanted = np.zeros(table.num_rows, bool)
+    for i, others in _alike(table):
+        wanted[others] = True
+        wanted[i] |= len(others) > 0
+    return table.filter(pa.array(wanted))
+
+
+@tb.memory_released
+def _links_in_block(table: pa.Table) -> pa.Table:
+    """Links that join components, by whole sets. Pairs that a link found here has joined are done."""
+    rep, component = table.column("rep").to_numpy(), table.column("component").to_numpy().copy()
+    parts = [(doc + first, elements) for first, offsets, data in tb.text_chunks(table.column("text"))
              for doc, elements in [_shingle_sets(data, offsets)]]
     doc, elements = (np.concatenate(x) for x in zip(*parts))
     bounds = np.searchsorted(doc, np.arange(len(rep) + 1))
     sizes, links = np.diff(bounds), []
-    for i in np.flatnonzero(left).tolist():
-        others = np.flatnonzero(right & (component != component[i]) & ((rep > rep[i]) | (not one_block)))
-        others = others[(sketches[others] == sketches[i]).sum(1) >= ALIKE_BINS]
+    for i, others in _alike(table):
+        others = others[component[others] != component[i]]
         least, most = np.minimum(sizes[others], sizes[i]), np.maximum(sizes[others], sizes[i])
-        first = (bands[others] == bands[i]).argmax(1) == place
-        others = others[first & (100 * least >= SIMILAR_PERCENT * most)]
+        others = others[100 * least >= SIMILAR_PERCENT * most]
         if not len(others):
             continue
         own = elements[bounds[i]:bounds[i + 1]]
@@ -159,21 +182,41 @@ def _links_in_group(batch: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([x for _, x in links], pa.int64())})
 
 
-def _remaining_links(groups: DataFrame, classes: DataFrame, components: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links between components that share a group and are still apart."""
+def dealt_members(groups: DataFrame, classes: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of groups that still hold several components, dealt to blocks for comparison.
+
+    Members of a group's largest component are never compared with each
+    other. All others are probes: each block of probes meets each block of
+    members. Blocks are bounded in members and in shingles.
+    """
     placed = (groups.join(components, F.col("rep") == F.col("node"), "left")
-              .select("band", "place", "rep", F.coalesce("component", "rep").alias("component")))
-    mixed = (placed.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi"),
-                                        F.count("*").alias("n")).where("lo < hi")
-             .select("band", F.ceil(F.col("n") / BLOCK_CLASSES).cast("int").alias("blocks")))
-    block = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
-    rows = (placed.join(mixed, "band").join(classes.select("rep", "sketch", "bands"), "rep")
-            .join(texts.select(F.col("doc_id").alias("rep"), "text"), "rep").withColumn("block", block))
-    dealt = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    i, j = F.least("block", "other"), F.greatest("block", "other")
-    dealt = dealt.select("band", i.alias("i"), j.alias("j"), "place", "rep", "component", "sketch", "bands", "text",
-                         (F.col("block") == i).alias("left"), (F.col("block") == j).alias("right"))
-    return dealt.groupBy("band", "i", "j").applyInArrow(_links_in_group, "a long, b long")
+              .select("band", "place", "rep", F.coalesce("component", "rep").alias("component"))
+              .join(classes.select("rep", "n_shingles"), "rep"))
+    parts = placed.groupBy("band", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"))
+    mixed = (parts.groupBy("band").agg(F.sum("n").alias("n"), F.sum("size").alias("size"),
+                                       F.max(F.struct("n", "component", "size")).alias("most"))
+             .where(F.col("n") > F.col("most.n")))
+
+    def blocks(n, size):
+        return F.ceil(F.greatest(n / BLOCK_CLASSES, size / BLOCK_SHINGLES)).cast("int")
+    mixed = mixed.select("band", F.col("most.component").alias("main"), blocks(F.col("n"), F.col("size")).alias("blocks"),
+                         blocks(F.col("n") - F.col("most.n"), F.col("size") - F.col("most.size")).alias("probe_blocks"))
+    members = placed.join(mixed, "band").join(classes.select("rep", "sketch", "bands"), "rep").withColumn(
+        "outside", F.col("component") != F.col("main"))
+
+    def dealt(rows, probe, own, own_blocks, other, other_blocks):
+        return rows.withColumns({"probe": F.lit(probe), own: F.pmod(F.xxhash64("rep"), F.col(own_blocks)).cast("int")}).withColumn(
+            other, F.explode(F.sequence(F.lit(0), F.col(other_blocks) - 1))).select(*MEMBERS.fieldNames())
+    return dealt(members, False, "block", "blocks", "probe_block", "probe_blocks").union(
+        dealt(members.where("outside"), True, "probe_block", "probe_blocks", "block", "blocks"))
+
+
+def _remaining_links(groups: DataFrame, classes: DataFrame, components: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between components that share a group and are still apart. Only possible ones get their texts."""
+    block = ["band", "block", "probe_block"]
+    possible = dealt_members(groups, classes, components).groupBy(*block).applyInArrow(_possible_links, MEMBERS)
+    return (possible.join(texts.select(F.col("doc_id").alias("rep"), "text"), "rep")
+            .groupBy(*block).applyInArrow(_links_in_block, "a long, b long"))
 
 
 def near_duplicate_components(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -191,6 +234,7 @@ def near_duplicate_components(spark: SparkSession, docs: DataFrame) -> DataFrame
     sketches = materialize(spark, docs.mapInArrow(_sketch_batches, SKETCHES), "sketches")
     classes = materialize(spark, sketches.where("n_shingles > 0 and doc_id is not null")
                           .groupBy("set_a", "set_b").agg(F.min("doc_id").alias("rep"),
+                                                         F.first("n_shingles").alias("n_shingles"),
                                                          F.first("bands").alias("bands"),
                                                          F.first("sketch").alias("sketch")), "text-classes")
     banded = classes.select("rep", F.posexplode("bands").alias("place", "band"))

@@ -3,7 +3,9 @@
 A batch of texts arrives as one contiguous UTF-8 buffer with offsets. The
 helpers here work on that buffer with numpy, many documents at a time, so no
 Python code runs per word. Hashes are polynomial prefix sums modulo 2**64
-followed by a bit mixer: the hash of any range costs O(1).
+followed by a bit mixer: the hash of any short range costs O(1). Regular
+patterns of a thousand symbols or more can cancel out in such sums, so longer
+ranges are hashed in pieces whose mixed hashes are added up.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CHUNK_BYTES = 1 << 20
+#: Longest range that one polynomial covers, and the length of the pieces of longer ones.
+PIECE = 128
 CHUNK_ROWS = 4096
 
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -101,7 +105,17 @@ def prefix_hash(values: np.ndarray) -> np.ndarray:
 def range_hash(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Mixed hash of every range [start, end) of the hashed values."""
     inverse = _powers(_UNBASE, len(prefix))
-    return mix((prefix[ends] - prefix[starts]) * inverse[starts])
+    out = mix((prefix[ends] - prefix[starts]) * inverse[starts])
+    long = np.flatnonzero(ends - starts > PIECE)
+    if len(long):
+        pieces = -(-(ends[long] - starts[long]) // PIECE)
+        firsts = np.cumsum(pieces) - pieces
+        place = ranges(np.zeros(len(long), np.int64), pieces)
+        a = np.repeat(starts[long], pieces) + place * PIECE
+        b = np.minimum(a + PIECE, np.repeat(ends[long], pieces))
+        own = mix(mix((prefix[b] - prefix[a]) * inverse[a]) + place.astype(np.uint64))
+        out[long] = mix(np.add.reduceat(own, firsts))
+    return out
 
 
 def fixed_hash(prefix: np.ndarray, length: int) -> np.ndarray:

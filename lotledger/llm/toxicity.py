@@ -65,6 +65,7 @@ def _count_features(batches):
         for first, offsets, data in tb.text_chunks(batch.column("text")):
             doc, feature = gram_features(data, offsets)
             np.add.at(counts, (label[first + doc], feature), 1)
+        tb.release_memory()
     yield pa.RecordBatch.from_pydict({"texts": [texts.tobytes()], "counts": [counts.tobytes()]})
 
 
@@ -79,6 +80,7 @@ def _selected_features(wanted):
                     rows[first + i] = feature[bounds[i]:bounds[i + 1]].astype(np.int32).tobytes()
             yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(rows, pa.binary())],
                                              ["label", "features"])
+            tb.release_memory()
     return run
 
 

@@ -126,9 +126,34 @@ def test_near_duplicates(spark, docs, texts):
 def test_pair_whose_earlier_band_agrees_in_low_bytes_only():
     n = near_duplicates.BINS // near_duplicates.BAND_BINS
     bands = [[10 * k + (k == 0) * i for k in range(n)] for i in range(2)]
-    group = pa.table({"place": [1, 1], "rep": [4, 7], "component": [4, 7], "sketch": [bytes(near_duplicates.BINS)] * 2,
-                      "bands": bands, "text": ["ba ko ri tu ba ko"] * 2, "left": [True] * 2, "right": [True] * 2})
-    assert near_duplicates._links_in_group(group).to_pylist() == [{"a": 4, "b": 7}]
+    block = pa.table({"place": [1, 1], "rep": [4, 7], "component": [4, 7], "sketch": [bytes(near_duplicates.BINS)] * 2,
+                      "bands": bands, "text": ["ba ko ri tu ba ko"] * 2, "probe": [True, False], "outside": [True, False]})
+    assert near_duplicates._possible_links(block).num_rows == 2
+    assert near_duplicates._links_in_block(block).to_pylist() == [{"a": 4, "b": 7}]
+
+
+def test_members_of_a_large_group_are_dealt_once(spark, monkeypatch):
+    """A band group of 600 of which one is still apart: each of the others is needed in one block only."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_CLASSES", 100)
+    reps = spark.range(600).withColumnRenamed("id", "rep")
+    groups = reps.select(F.lit(5).cast("long").alias("band"), F.lit(0).alias("place"), "rep", F.lit(0).cast("long").alias("hub"))
+    classes = reps.select("rep", F.lit(9).cast("long").alias("n_shingles"), F.array(F.lit(5).cast("long")).alias("bands"),
+                          F.lit(b"x").alias("sketch"))
+    joined = reps.where("rep < 599").select(F.col("rep").alias("node"), F.lit(0).cast("long").alias("component"))
+    dealt = near_duplicates.dealt_members(groups, classes, joined)
+    assert {r.probe: r["count"] for r in dealt.groupBy("probe").count().collect()} == {False: 600, True: 6}
+
+
+def test_regular_patterns_keep_their_own_hashes(spark, vocabulary):
+    """Swapping the letters of this pattern leaves plain polynomial hashes modulo a power of two as they are."""
+    one, other = ("".join("ab"[(bin(i).count("1") + k) % 2] for i in range(2048)) for k in range(2))
+    texts = [(1, one), (2, other), (3, " ".join([one, *WORDS[:5], one])), (4, " ".join([other, *WORDS[:5], other]))]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").withColumns({"bucket": F.lit(1), "shard": F.lit(1)})
+    assert all(r.kept for r in near_duplicates.near_duplicate_components(spark, docs).collect())
+    tokens = docs.coalesce(1).select("text", byte_pairs.encode_and_decode(vocabulary, F.col("text")).alias("t"))
+    assert all(r.t.decoded.decode() == r.text for r in tokens.collect())
+    test_repeated_text(spark, docs, texts)
+    test_recurring_passages(spark, docs, texts)
 
 
 def test_components_of_a_long_chain(spark):
