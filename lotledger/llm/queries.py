@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.llm import (byte_pairs, decontaminate, edited_counts, language, link_trust, near_duplicates,
+from lotledger.llm import (byte_pairs, collocations, decontaminate, edited_counts, language, link_trust, near_duplicates,
                            neighbours, phrases, suffix_dedup, toxicity)
 from lotledger.session import ship_package
 
@@ -106,6 +106,11 @@ def masked_token_counts(spark: SparkSession, data_dir: str, vocabulary_dir: str
     return read_table(spark, data_dir, "documents").select("doc_id", counts.alias("counts")).select("doc_id", "counts.*")
 
 
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words occur together most of the time."""
+    return collocations.collocations(spark, read_table(spark, data_dir, "documents"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's address is allowed, by rule or by its host's links."""
     return link_trust.judge_urls(spark, spark.read.parquet(f"{data_dir}/pages.parquet"))

@@ -67,7 +67,7 @@ def key_rows(shard: int, keys: np.ndarray, buckets: int, width: int = 5) -> pa.T
     keys, bucket = keys[order], bucket[order]
     bounds = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
     return pa.table({"bucket": pa.array(bucket[bounds[:-1]], pa.int32()),
-                     "shard": pa.array(np.full(len(bounds) - 1, shard), pa.int32()),
+                     "shard": pa.array(np.full(max(0, len(bounds) - 1), shard), pa.int32()),
                      "keys": pa.array([short_keys(keys[a:b], width).tobytes() for a, b in zip(bounds, bounds[1:])],
                                       pa.binary())})
 
