@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.llm import (byte_pairs, collocations, decontaminate, edited_counts, language, link_trust, near_duplicates,
+from lotledger.llm import (byte_pairs, collocations, decontaminate, disclosure, edited_counts, language, link_trust, near_duplicates,
                            neighbours, phrases, suffix_dedup, toxicity)
 from lotledger.session import ship_package
 
@@ -106,6 +106,20 @@ def masked_token_counts(spark: SparkSession, data_dir: str, vocabulary_dir: str
     return read_table(spark, data_dir, "documents").select("doc_id", counts.alias("counts")).select("doc_id", "counts.*")
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds personal data or terms that reveal it."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    found = disclosure.find_disclosures(spark, docs, "found").select("doc_id", "found.base", "found.terms")
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    def count(kind):
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, disclosure.KINDS), F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
+                        listed(F.concat("base", "terms")).alias("spans"))
+
+
 def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phrases of each language whose words occur together most of the time."""
     return collocations.collocations(spark, read_table(spark, data_dir, "documents"))
