@@ -39,6 +39,8 @@ GRAM_BYTES = 16
 PASSAGE_BYTES = 2 * REPEAT_BYTES - GRAM_BYTES
 #: Bytes of passages under one name, from all shards, beyond which its strings are dealt one by one.
 NAME_BYTES = 1 << 20
+#: About as many bytes of a bucket are sorted at once.
+SORTED_BYTES = 1 << 21
 #: Stands between the passages of a bucket; the bytes of their texts are moved above it.
 SEPARATOR = 1
 #: Rows without an id come after all others.
@@ -229,6 +231,18 @@ def _earliest_of(buckets: int):
     return run
 
 
+def _passage_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray):
+    """Hash and name of every passage; they lie in a row in ``data`` and are read some at a time."""
+    hashes, names = np.empty(len(starts), np.uint64), np.empty(len(starts), np.uint64)
+    cuts = np.unique(np.append(np.searchsorted(starts, np.arange(0, len(data), tb.CHUNK_BYTES)), len(starts)))
+    for a, b in zip(cuts.tolist(), cuts[1:].tolist()):
+        first, own, counts = starts[a:b] - starts[a], lengths[a:b], lengths[a:b] - GRAM_BYTES + 1
+        prefix = tb.prefix_hash(data[starts[a]:starts[b - 1] + lengths[b - 1]])
+        hashes[a:b] = tb.range_hash(prefix, first, first + own)
+        names[a:b] = np.minimum.reduceat(tb.fixed_hash(prefix, GRAM_BYTES)[tb.ranges(first, counts)], np.cumsum(counts) - counts)
+    return hashes, names
+
+
 @tb.memory_released
 def earliest_in_bucket(table: pa.Table) -> pa.Table:
     """The earliest document of every string, as runs within the passages of each shard."""
@@ -237,24 +251,22 @@ def earliest_in_bucket(table: pa.Table) -> pa.Table:
     shard = np.repeat(table.column("shard").to_numpy(), [len(p[0]) for p in parts])
     del parts
     starts = np.cumsum(lengths) - lengths
-    prefix = tb.prefix_hash(data)
-    hashes, one, back = np.unique(tb.range_hash(prefix, starts, starts + lengths), return_index=True,
-                                  return_inverse=True)
+    hashes, name = _passage_hashes(data, starts, lengths)
+    hashes, one, back = np.unique(hashes, return_index=True, return_inverse=True)
     least = np.full(len(hashes), _LAST)
     np.minimum.at(least, back, ids)
     starts, lengths = starts[one], lengths[one]
     # A passage that is the only text under its name shares no string with others: nothing to sort.
-    inside = tb.ranges(starts, lengths - GRAM_BYTES + 1)
-    counts = lengths - GRAM_BYTES + 1
-    name = np.minimum.reduceat(tb.fixed_hash(prefix, GRAM_BYTES)[inside], np.cumsum(counts) - counts)
-    del prefix, inside
-    _, names, times = np.unique(name, return_inverse=True, return_counts=True)
+    _, names, times = np.unique(name[one], return_inverse=True, return_counts=True)
     mixed = np.flatnonzero(times[names] > 1)
     counts = lengths - REPEAT_BYTES + 1
     firsts = np.cumsum(counts) - counts
     value = np.repeat(least, counts)
-    if len(mixed):
-        value[tb.ranges(firsts[mixed], counts[mixed])] = _earliest(data, starts[mixed], lengths[mixed], least[mixed])
+    parts = int(lengths[mixed].sum()) // SORTED_BYTES + 1
+    for part in range(parts):  # all text under one name is in one part
+        own = mixed[names[mixed] % parts == part]
+        if len(own):
+            value[tb.ranges(firsts[own], counts[own])] = _earliest(data, starts[own], lengths[own], least[own])
     # Runs of strings with one earliest document, within each passage.
     which = np.repeat(np.arange(len(counts)), counts)
     edge = np.flatnonzero(np.concatenate([[True], (which[1:] != which[:-1]) | (value[1:] != value[:-1])]))
