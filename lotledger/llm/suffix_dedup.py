@@ -24,8 +24,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from lotledger.llm import shards as sh
@@ -285,8 +284,9 @@ def earliest_in_bucket(table: pa.Table) -> pa.Table:
                      "doc_id": pa.array(value[run], pa.int64())})
 
 
-REMOVED = T.StructType([T.StructField("n_bytes", T.LongType()), T.StructField("spans", T.ArrayType(T.LongType())),
-                        T.StructField("kept", T.BinaryType())])
+def _removed(kept: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField("n_bytes", T.LongType()), T.StructField("spans", T.ArrayType(T.LongType())),
+                         T.StructField("kept", kept)])
 
 
 def _single_places(prefix, offsets, ids, strings):
@@ -318,7 +318,7 @@ def _covered(data, offsets, ids, hashes, earlier, strings):
     return np.cumsum(change[:-1]) > 0
 
 
-def _cut_shard(column: str):
+def _cut_shard(column: str, as_text: bool):
     """Cut the documents of a shard by what the buckets found."""
     @tb.memory_released
     def run(packs: pa.Table, earlier: pa.Table) -> pa.Table:
@@ -337,10 +337,11 @@ def _cut_shard(column: str):
                     own = gone[a:b]
                     sizes.append(b - a)
                     spans.append(np.flatnonzero(np.diff(own, prepend=False, append=False)))
-                    kept.append(data[a:b][~own].tobytes())
+                    left = data[a:b][~own].tobytes()
+                    kept.append(left.decode("utf-8", "ignore") if as_text else left)
             removed = pa.StructArray.from_arrays(
-                [pa.array(sizes, pa.int64()), pa.array(spans, pa.list_(pa.int64())), pa.array(kept, pa.binary())],
-                REMOVED.names)
+                [pa.array(sizes, pa.int64()), pa.array(spans, pa.list_(pa.int64())), pa.array(kept, pa.string() if as_text else pa.binary())],
+                ["n_bytes", "spans", "kept"])
             at = batch.schema.get_field_index("text")
             out.append(pa.Table.from_batches([batch]).remove_column(at).append_column(column, removed))
         return pa.concat_tables(out)
@@ -354,13 +355,14 @@ def named_passages(packs: DataFrame, shards: int) -> DataFrame:
     return packs.groupBy("shard").cogroup(names.groupBy("shard")).applyInArrow(_shard_passages(shards), PASSAGES)
 
 
-def remove_repeats(spark: SparkSession, docs: DataFrame, column: str = "removed") -> DataFrame:
+def remove_repeats(spark: SparkSession, docs: DataFrame, column: str = "removed", as_text: bool = False) -> DataFrame:
     """``docs`` with a struct ``column`` in place of the text: what repeats was cut out.
 
     Needs doc_id and text; other columns pass through, one named ``column``
     is replaced. The struct has ``n_bytes`` of the whole text, ``spans`` (start and
-    end of each removed run in turn, in bytes) and the ``kept`` bytes. A null
-    text is empty. Rows without an id come after all others; rows that share
+    end of each removed run in turn, in bytes) and the ``kept`` bytes; with
+    ``as_text``, these are a string without the characters that a cut went
+    through. A null text is empty. Rows without an id come after all others; rows that share
     an id take nothing from each other.
     """
     if column in docs.columns:
@@ -369,16 +371,8 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, column: str = "removed"
     text_only = sh.pack_documents(docs.select("doc_id", "text"), shards)
     passages = named_passages(text_only, shards)
     earlier = materialize(spark, passages.groupBy("bucket").applyInArrow(_earliest_of(shards), EARLIER), "earlier-texts")
-    schema = T.StructType([f for f in docs.schema if f.name != "text"] + [T.StructField(column, REMOVED)])
+    schema = T.StructType([f for f in docs.schema if f.name != "text"] + [
+        T.StructField(column, _removed(T.StringType() if as_text else T.BinaryType()))])
     return (sh.pack_documents(docs, shards).groupBy("shard").cogroup(earlier.groupBy("shard"))
-            .applyInArrow(_cut_shard(column), schema))
+            .applyInArrow(_cut_shard(column, as_text), schema))
 
-
-@F.arrow_udf(T.StringType())
-def _whole_characters(kept: pa.Array) -> pa.Array:
-    return pa.array([None if x is None else x.decode("utf-8", "ignore") for x in kept.to_pylist()], pa.string())
-
-
-def kept_text(kept: Column) -> Column:
-    """Kept bytes as text; characters that a cut went through are left out."""
-    return _whole_characters(kept)

@@ -19,6 +19,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CHUNK_BYTES = 1 << 20
+#: Powers that a worker keeps: enough for a piece of texts. Longer texts work out their own.
+KEPT_POWERS = CHUNK_BYTES + 4096
 #: Longest range that one polynomial covers, and the length of the pieces of longer ones.
 PIECE = 128
 CHUNK_ROWS = 4096
@@ -76,11 +78,11 @@ def distinct(values: np.ndarray) -> np.ndarray:
 def _powers(base: int, n: int) -> np.ndarray:
     have = _POWERS.get(base)
     if have is None or len(have) < n:
-        size = max(n, CHUNK_BYTES + 1)
+        size = max(n, KEPT_POWERS)
         have = np.full(size, base, np.uint64)
         have[0] = 1
         np.multiply.accumulate(have, out=have)
-        if size <= 4 * CHUNK_BYTES:
+        if size <= KEPT_POWERS:
             _POWERS[base] = have
     return have[:n]
 
