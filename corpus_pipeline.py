@@ -16,7 +16,7 @@ from lotledger.llm import byte_pairs, toxicity
 from lotledger.llm.decontaminate import decontaminate
 from lotledger.llm.near_duplicates import near_duplicate_components
 from lotledger.llm.queries import TOXIC_FROM, VOCABULARY_FILE, read_table
-from lotledger.llm.suffix_dedup import kept_text, remove_repeats
+from lotledger.llm.suffix_dedup import remove_repeats
 from lotledger.session import materialize
 
 
@@ -34,13 +34,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Texts without what earlier documents have; documents of which nothing is left go."""
+    """Texts without what earlier documents have; documents of which nothing is left go. A null text becomes empty."""
     mark = "removed_" + "_".join(docs.columns)
-    cut = remove_repeats(spark, docs, mark)
+    cut = remove_repeats(spark, docs, mark, as_text=True)
     removed = F.col(mark)
     changed = F.size(removed["spans"]) > 0
-    text = F.when(removed["n_bytes"] > 0, kept_text(removed["kept"])).otherwise(F.lit(""))
-    cut = cut.where(~changed | (F.octet_length(removed["kept"]) > 0)).withColumn("text", text)
+    cut = cut.where(~changed | (removed["kept"] != "")).withColumn("text", removed["kept"])
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
         cut = cut.withColumn("n_chars", F.when(changed, F.length("text").cast(kind)).otherwise(F.col("n_chars")))
