@@ -9,7 +9,8 @@ Texts are parsed in blocks of ``BLOCK_BYTES``, many blocks side by side. A
 phrase ends with its block, in every language alike.
 
 The samples are bounded: ``SAMPLE_TEXTS`` texts of each language, the ones
-with the smallest hash of their id, and ``SAMPLE_CHARS`` characters of each.
+with the smallest hash of their id. Of a long one, ``PIECES`` pieces from all
+over the text are taken, so that a notice that all texts share says little.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from lotledger.llm import textbytes as tb
 from lotledger.llm.suffix_automaton import SuffixAutomaton
 
 SAMPLE_TEXTS = 100
-SAMPLE_CHARS = 300
+PIECES, PIECE_CHARS = 5, 60
 BLOCK_BYTES = 256
 UNKNOWN = "und"
 
@@ -66,15 +67,23 @@ def build_language_model(samples: dict[str, list[str]]) -> LanguageModel:
     return LanguageModel(list(texts), symbols, tables, weights)
 
 
+def sample_pieces(text: Column) -> Column:
+    """A short text whole; of a longer one, pieces spread evenly from its start to its end."""
+    step = (F.length(text) - PIECE_CHARS) / (PIECES - 1)
+    spread = F.transform(F.sequence(F.lit(0), F.lit(PIECES - 1)), lambda i: F.substring(
+        text, F.floor(i * step).cast("int") + 1, F.lit(PIECE_CHARS)))
+    return F.when(F.length(text) <= PIECES * PIECE_CHARS, F.array(text)).otherwise(spread)
+
+
 def fit_languages(docs: DataFrame) -> LanguageModel:
     """Fit on documents (doc_id, text, lang); rows without text or language are passed over."""
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (docs.where("lang is not null and text is not null").select("doc_id", "lang")
               .withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLE_TEXTS))
     samples: dict[str, list[str]] = {}
-    for row in (docs.select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
-                .join(F.broadcast(chosen), "doc_id").select("lang", "text").collect()):
-        samples.setdefault(row.lang, []).append(row.text)
+    for row in (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+                .select("lang", sample_pieces(F.col("text")).alias("pieces")).collect()):
+        samples.setdefault(row.lang, []).extend(row.pieces)
     return build_language_model({name: sorted(texts) for name, texts in samples.items()})
 
 

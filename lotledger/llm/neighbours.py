@@ -9,6 +9,8 @@ a block, so they are read off its whole projections, not off sorted ones.
 
 The stated queries meet all vectors in blocks, and the best of each block are
 merged. So a task holds one block of vectors and one of queries at any size.
+A block holds vectors of similar length only, since one very long vector would
+make all others look alike.
 """
 
 from __future__ import annotations
@@ -37,10 +39,18 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return column.flatten().to_numpy().astype(np.float64).reshape(len(column), -1)
 
 
-def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray,
-                 longest: float, k: int):
+def _scaled(vectors: np.ndarray) -> np.ndarray:
+    """Each vector divided by its largest component, so that no square overflows."""
+    return vectors / np.abs(vectors).max(1, keepdims=True)
+
+
+def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int):
     """The ``k`` best vectors of the block that each query finds: (query numbers, vector numbers, scores)."""
     n, dim = vectors.shape
+    # Scores are those of the vectors as given; the search is the same for scaled ones.
+    given, given_queries = vectors, queries
+    vectors, queries = vectors / np.abs(vectors).max(), _scaled(queries)
+    longest = float(np.sqrt((vectors ** 2).sum(1)).max())
     rng = np.random.default_rng(20170)
     directions = rng.standard_normal((dim + 1, PROJECTIONS))
     rest = np.sqrt(np.maximum(longest ** 2 - (vectors ** 2).sum(1), 0))
@@ -66,20 +76,20 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
         elif len(near) > 3 * needed:
             width /= WIDEN
         near = near[ids[near] != query_ids[q]]
-        scores = np.einsum("ij,j->i", vectors[near], queries[q])
+        scores = np.einsum("ij,j->i", given[near], given_queries[q])
         best = np.lexsort((ids[near], -scores))[:k]
         found.append((np.full(len(best), q), near[best], scores[best]))
     return [np.concatenate(x) for x in zip(*found)]
 
 
-def _search(longest: float, k: int):
+def _search(k: int):
     def run(vectors: pa.Table, queries: pa.Table) -> pa.Table:
         if not vectors.num_rows or not queries.num_rows:
             return pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()),
                              "score": pa.array([], pa.float64())})
         ids, query_ids = vectors.column("vec_id").to_numpy(), queries.column("vec_id").to_numpy()
         q, v, score = search_block(ids, _matrix(vectors.column("embedding")), query_ids,
-                                   _matrix(queries.column("embedding")), longest, k)
+                                   _matrix(queries.column("embedding")), k)
         return pa.table({"query_id": query_ids[q], "vec_id": ids[v], "score": score})
     return run
 
@@ -102,18 +112,24 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20) -> DataFrame:
     """
     vectors = usable(vectors)
     queries = vectors.where(is_query)
-    norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, v: s + v * v))
-    n, longest = vectors.agg(F.count("*"), F.max(norm)).first()
-    blocks, query_blocks = n // BLOCK_VECTORS + 1, queries.count() // BLOCK_QUERIES + 1
-
-    def dealt(df, own, n_own, other, n_other):
-        return df.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(n_own)).cast("int")).withColumn(
-            other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1)))).withColumn("dim", F.size("embedding"))
-
-    keys = ["block", "query_block", "dim"]
-    found = (dealt(vectors, "block", blocks, "query_block", query_blocks).groupBy(*keys)
-             .cogroup(dealt(queries, "query_block", query_blocks, "block", blocks).groupBy(*keys))
-             .applyInArrow(_search(longest or 1.0, k), FOUND))
+    # Doublings of the largest component; there are some two thousand of them at most.
+    size = F.floor(F.log2(F.array_max(F.transform("embedding", F.abs)))).cast("int")
+    vectors, queries = (df.withColumns({"size": size, "dim": F.size("embedding")}) for df in (vectors, queries))
+    sizes = vectors.groupBy("size").agg(F.count("*").alias("n")).collect()
+    blocks = {row.size: row.n // BLOCK_VECTORS + 1 for row in sizes}
+    query_blocks = queries.count() // BLOCK_QUERIES + 1
+    in_size = F.create_map(*[F.lit(x) for pair in blocks.items() for x in pair]) if blocks else F.create_map(F.lit(0), F.lit(1))
+
+    def dealt(count):
+        return F.pmod(F.xxhash64("vec_id"), count).cast("int")
+
+    def every(count):
+        return F.explode(F.sequence(F.lit(0), count - 1))
+    keys = ["size", "block", "query_block", "dim"]
+    own = vectors.withColumn("block", dealt(in_size[F.col("size")])).withColumn("query_block", every(F.lit(query_blocks)))
+    asked = (queries.withColumn("query_block", dealt(F.lit(query_blocks))).drop("size")
+             .select("*", F.explode(in_size).alias("size", "blocks")).withColumn("block", every(F.col("blocks"))))
+    found = own.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(_search(k), FOUND)
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return (found.withColumn("rank", place).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

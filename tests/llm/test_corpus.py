@@ -242,6 +242,16 @@ def test_language_of_held_out_texts(spark, data_root):
     assert {r.p.lang_pred for r in odd.select(language.predict_language(spark, model, F.col("text")).alias("p")).collect()} == {"und"}
 
 
+def test_languages_behind_a_shared_notice(spark, data_root):
+    """All texts open with the same 300 characters; what follows decides."""
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").where("n_chars > 400").withColumn(
+        "text", F.concat(F.lit("This notice is the same in all texts. " * 8), "text"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = language.fit_languages(docs.where(~held_out))
+    found = docs.where(held_out).select("lang", language.predict_language(spark, model, F.col("text")).alias("p"))
+    assert found.agg(F.avg((F.col("lang") == F.col("p.lang_pred")).cast("int"))).first()[0] > 0.97
+
+
 def test_toxicity_of_held_out_texts(spark):
     rng = random.Random(1)
     # Made-up texts: some of them hold one of a few invented rude words.
@@ -259,6 +269,7 @@ def test_neighbours_recall(spark):
     rng = np.random.default_rng(2)
     data = rng.standard_normal((900, 24)) * rng.uniform(0.5, 1.5, (900, 1))
     rows = [(i, v.tolist()) for i, v in enumerate(data)]
+    rows += [(2001, [3e38] * 24), (2003, [1e-300] * 24)]
     rows += [(1000, None), (1020, [0.0] * 24), (1040, [float("nan")] * 24), (1060, [None] + [1.0] * 23), (1080, [1.0, 2.0])]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     got = neighbours.nearest_neighbours(vectors, F.col("vec_id") % 20 == 0, 20).collect()
@@ -273,7 +284,7 @@ def test_neighbours_recall(spark):
 @pytest.mark.parametrize("n", [2000, neighbours.BLOCK_VECTORS])
 def test_neighbours_recall_in_large_blocks(n):
     data, ids = np.random.default_rng(3).standard_normal((n, 64)), np.arange(n)
-    query, found, _ = neighbours.search_block(ids, data, ids[:50], data[:50], np.sqrt((data ** 2).sum(1)).max(), 20)
+    query, found, _ = neighbours.search_block(ids, data, ids[:50], data[:50], 20)
     scores = data[:50] @ data.T
     scores[ids[:50], ids[:50]] = -np.inf
     best = np.argsort(-scores, axis=1)[:, :20]
