@@ -20,8 +20,9 @@ from array import array
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lotledger.llm import textbytes as tb
 
@@ -280,6 +281,30 @@ def encode_and_decode(vocabulary, text: Column) -> Column:
     return round_trip(text)
 
 
+def token_table(vocabulary, docs: DataFrame) -> DataFrame:
+    """(doc_id, token_ids, text): token ids of every whole text, and the text that they decode to.
+
+    For whole tables: results leave the worker after each piece of texts, so
+    it never holds those of a large batch. A null text reads as empty.
+    """
+    schema = T.StructType([docs.schema["doc_id"], T.StructField("token_ids", T.ArrayType(T.IntegerType())),
+                           T.StructField("text", T.StringType())])
+
+    def run(batches):
+        for batch in batches:
+            first = 0
+            for ids, bounds in _encoded(vocabulary, batch.column("text")):
+                data, lengths = vocabulary.value.decode(ids)
+                ends = np.append(0, np.cumsum(lengths))[bounds].astype(np.int32)
+                texts = pa.Array.from_buffers(pa.string(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(data)])
+                yield pa.RecordBatch.from_arrays([
+                    batch.column("doc_id").slice(first, len(texts)),
+                    pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids)), texts], schema.names)
+                first += len(texts)
+            tb.release_memory()
+    return docs.select("doc_id", "text").mapInArrow(run, schema)
+
+
 def decode(vocabulary, ids: Column) -> Column:
     """Bytes of the text that the ids stand for. Null ids give null."""
     @F.arrow_udf("binary")
