@@ -55,10 +55,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     """Token ids of every document, and the text that they decode to."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
     vocabulary = byte_pairs.read_vocabulary(spark, path)
-    tokens = byte_pairs.encode_and_decode(vocabulary, F.col("text")).alias("tokens")
-    return docs.select("doc_id", tokens).select(
-        "doc_id", F.col("tokens.ids").alias("token_ids"), F.size("tokens.ids").alias("n_tokens"),
-        F.col("tokens.decoded").cast("string").alias("text"))
+    return byte_pairs.token_table(vocabulary, docs).select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), "text")
 
 
 STAGES = [
