@@ -175,11 +175,11 @@ def test_stream_validation_tests_equal_batch(spark, sf0001):
     assert sorted(map(_key, got_q)) == sorted(map(_key, rejected.collect()))
 
 
-def test_second_writer_from_the_same_version_is_refused(spark, monkeypatch):
+def test_second_writer_from_the_same_version_is_refused(spark):
     from lotledger.sources import versioned
     table, rows = new_work_dir(spark, "two-writers"), spark.range(3)
     first = versioned.commit_version(spark, table, {"rows": rows}, None)
-    monkeypatch.setattr(versioned, "current_version", lambda *_: None)  # the other writer looked before the commit
-    with pytest.raises(RuntimeError, match="another writer"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="another writer"):
+        patch.setattr(versioned, "_sequences", lambda *_: [])  # the other writer looked before the commit
         versioned.commit_version(spark, table, {"rows": rows}, None)
     assert versioned.committed_versions(spark, table) == [first]

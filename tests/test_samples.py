@@ -32,7 +32,9 @@ CLEANED = [
      {"vendor": "Cell Signaling Technology", "catalog_id": "9751S", "lot_number": " 2", "sex": None}),
     (record(chip_antibody_provider="none", chip_antibody_catalog="0", chip_antibody_lot="Unknown"),
      {"vendor": None, "catalog_id": None, "lot_number": None}),
-    (record(chip_antibody_provider="Abcam", chip_antibody_catalog="ab1", chip_antibody_lot="lot 43404"), {"lot"}),
+    (record(chip_antibody_provider="Abcam", chip_antibody_catalog="ab1", chip_antibody_lot="lot 43404"),
+     {"vendor": "Abcam", "catalog_id": "ab1", "lot_number": "43404"}),
+    (record(chip_antibody_provider="Abcam", chip_antibody_catalog="ab1", chip_antibody_lot="lot 43 404"), {"lot"}),
     (record(chip_antibody_provider="Abcam", chip_antibody_catalog="a9050"), {"catalog"}),
     (record(chip_antibody_provider="millipore"), {"vendor"}),
     (record(chip_protocol="farnham"), {"protocol"}),
