@@ -173,7 +173,8 @@ def _token_keys(tokens: list[bytes]) -> np.ndarray:
 @functools.cache
 def _classes() -> np.ndarray:
     """Class of every code point."""
-    every = "".join(map(chr, (c for c in range(0x110000) if not 0xD800 <= c < 0xE000)))
+    points = np.arange(0x110000, dtype="<u4")
+    every = points[(points < 0xD800) | (points >= 0xE000)].tobytes().decode("utf-32-le")
     out = np.zeros(0x110000, np.uint8)
     for kind, pattern in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_SPACE, r"\p{White_Space}+")):
         for run in regex.finditer(pattern, every):
