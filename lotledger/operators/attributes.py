@@ -150,3 +150,25 @@ def attribute_changes(records: DataFrame) -> DataFrame:
     new = F.try_element_at(F.col("attributes"), F.col("key"))
     return per_key.where(~old.eqNullSafe(new)).select(
         "sample_id", "changed_at", "key", old.alias("old_value"), new.alias("new_value"))
+
+
+def attribute_profile(newest: DataFrame, known_keys: list[str]) -> DataFrame:
+    """Per attribute key: how many samples have it, its commonest value and the keys spelled alike.
+
+    Values are counted before the keys are, so a key that all samples share is
+    one row per distinct value by then. Keys are alike if they differ only in
+    case, white space, '_' and '-'. ``known_keys`` are those that cleaning reads.
+    """
+    values = merge_repeated_attributes(newest).groupBy("key", "value").agg(F.count(F.lit(1)).alias("n"))
+    filled = F.col("value") != ""
+    top = F.min(F.when(filled, F.struct((-F.col("n")).alias("n"), F.col("value").alias("value"))))
+    profile = values.groupBy("key").agg(
+        F.sum("n").alias("n_samples"), F.coalesce(F.sum(F.when(filled, F.col("n"))), F.lit(0)).alias("n_filled"),
+        F.count(F.when(filled, True)).alias("n_values"), top.alias("_top"))
+    spelling = F.regexp_replace(F.lower("key"), f"{WS}|[_-]", "")
+    alike = profile.groupBy(spelling.alias("_spelling")).agg(F.collect_list(F.struct(*profile.columns)).alias("_keys"))
+    each = alike.select(F.sort_array("_keys.key").alias("_alike"), F.explode("_keys").alias("_own")).select("_alike", "_own.*")
+    return each.select(
+        "key", "n_samples", "n_filled", "n_values", F.col("_top.value").alias("top_value"),
+        F.coalesce(-F.col("_top.n"), F.lit(0)).alias("n_top"),
+        F.array_remove("_alike", F.col("key")).alias("similar_keys"), F.col("key").isin(known_keys).alias("in_clean_samples"))

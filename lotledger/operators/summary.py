@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from lotledger import rules as R
 from lotledger.functions.text import WS
+from lotledger.operators.normalize import apply_target_rule
 from lotledger.operators.validations import (pivot_validations_by_lot,
                                              pivot_validations_by_product, validation_counts)
 from lotledger.schemas import LOT, MATRIX_CELLS, PRODUCT, SUMMARY_COLUMNS, USAGE_KEYS
@@ -254,3 +255,22 @@ def lot_validation_coverage(samples: DataFrame, counts: DataFrame) -> DataFrame:
     return out.select("experiment", "n_samples", "n_lot_passed", "n_product_passed",
                       (F.col("n_lot_passed") / F.col("n_samples")).alias("lot_share"),
                       (F.col("n_product_passed") / F.col("n_samples")).alias("product_share"))
+
+
+def mislabelled_samples(samples: DataFrame, targets: DataFrame) -> DataFrame:
+    """Samples whose target is neither what their experiment says nor what their product is for.
+
+    ``targets`` holds the targets known of each product. Targets are compared
+    in their canonical spelling, whatever the case. Samples without a target
+    have nothing to compare.
+    """
+    named = apply_target_rule(samples.where("target is not null").select("sample_id", "experiment", "target", *PRODUCT),
+                              "experiment", "_labelled")
+    joined = join_known(named, targets, PRODUCT).withColumn(
+        "product_targets", F.coalesce("product_targets", F.array().cast("array<string>")))
+    own = F.lower("target")
+    flagged = joined.withColumns({
+        "label_conflict": F.col("experiment").isNotNull() & (F.lower(F.coalesce("_labelled", F.lit(""))) != own),
+        "product_conflict": (F.size("product_targets") > 0) & ~F.exists("product_targets", lambda t: F.lower(t) == own)})
+    return flagged.where("label_conflict or product_conflict").select(
+        "sample_id", "experiment", "target", *PRODUCT, "product_targets", "label_conflict", "product_conflict")

@@ -42,16 +42,21 @@ def validation_table_from(latest_pages: DataFrame, on_error: str = "quarantine")
     return validation_table_from_parsed(parse_validation_pages(latest_pages), on_error)
 
 
-def validation_table_from_parsed(parsed: DataFrame, on_error: str = "quarantine"):
-    """``validation_table_from`` over pages already parsed by ``parse_validation_pages``."""
+def flag_pages(parsed: DataFrame) -> DataFrame:
+    """Parsed pages with the canonical lot key of their header and the ``errors`` in it."""
     keyed = normalize.apply_lot_key_rules(
         parsed.withColumnsRenamed({"vendor": "raw_vendor", "catalog_id": "raw_catalog_id",
                                    "lot_number": "raw_lot"}),
         "raw_vendor", "raw_catalog_id", "raw_lot")
-    flagged = keyed.withColumn("errors", collect_errors(
+    return keyed.withColumn("errors", collect_errors(
         error_entry("vendor", F.col("vendor_error"), F.col("raw_vendor")),
         error_entry("catalog_id", F.col("catalog_id_error"), F.col("raw_catalog_id")),
         error_entry("lot_number", F.col("lot_number_error"), F.col("raw_lot"))))
+
+
+def validation_table_from_parsed(parsed: DataFrame, on_error: str = "quarantine"):
+    """``validation_table_from`` over pages already parsed by ``parse_validation_pages``."""
+    flagged = flag_pages(parsed)
     page_cols = ["crawl_id", "page_no", "target", "vendor", "catalog_id", "lot_number", "host",
                  "clonality"]
     test_cols = ["method", "species", "result", "notes", "conditions", "evidence_image", "lab"]
@@ -145,3 +150,31 @@ def validation_page_manifest(index: DataFrame, pages: DataFrame, chunk: int = 10
     if on_error == "fail":
         return manifest
     return manifest, rejected
+
+
+def product_targets(parsed: DataFrame) -> DataFrame:
+    """(vendor, catalog_id, product_targets): the targets that parsed pages give for each product, in order."""
+    pages, _ = enforce_rules(flag_pages(parsed).select("target", *PRODUCT, "errors"), "quarantine")
+    named = normalize.apply_target_rule(pages.withColumnRenamed("target", "_raw"), "_raw").dropna(subset=PRODUCT)
+    return named.groupBy(*PRODUCT).agg(F.sort_array(F.collect_set("target")).alias("product_targets"))
+
+
+def species_validation_guide(tests: DataFrame) -> DataFrame:
+    """Per target, product, species and method: tests, the labs behind them, and whether a lot has mixed results.
+
+    Tests that miss a part of the lot key, the target or the method are left
+    out, as in the counts. Tests without a species form rows of their own.
+    """
+    group = ["target", *PRODUCT, "species", "method"]
+    known = tests.dropna(subset=["target", *LOT, "method"]).withColumnRenamed("target", "_raw")
+    passed, failed = (F.col("result") == result for result in ("Passed", "Failed"))
+
+    def labs(column):
+        return F.sort_array(F.array_distinct(F.flatten(F.collect_list(column)))).alias(column)
+    lots = normalize.apply_target_rule(known, "_raw").groupBy(*group, "lot_number").agg(
+        F.count(F.lit(1)).alias("n_tests"), F.count_if(passed).alias("n_passed"), F.count_if(failed).alias("n_failed"),
+        F.collect_set(F.when(passed, F.col("lab"))).alias("passed_labs"),
+        F.collect_set(F.when(failed, F.col("lab"))).alias("failed_labs"))
+    return lots.groupBy(*group).agg(
+        *[F.sum(n).alias(n) for n in ("n_tests", "n_passed", "n_failed")], labs("passed_labs"), labs("failed_labs"),
+        F.max((F.col("n_passed") > 0) & (F.col("n_failed") > 0)).alias("conflict"))

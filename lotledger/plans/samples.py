@@ -10,12 +10,12 @@ one pass over the checked rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotledger import rules as R
 from lotledger.operators import captures, normalize
-from lotledger.operators.attributes import newest_attributes
+from lotledger.operators.attributes import newest_attributes, with_attribute_map
 from lotledger.operators.quality import collect_errors, enforce_rules, error_entry
 from lotledger.session import materialize
 from lotledger.sources.stages import publish, publish_checked
@@ -32,6 +32,9 @@ REAGENT_AMOUNT_KEY = "chip_protocol_antibody_amount"
 BEAD_AMOUNT_KEY = "chip_protocol_bead_amount"
 CHROMATIN_AMOUNT_KEY = "chip_protocol_chromatin_amount"
 
+CLEANED_KEYS = [*SEX_KEYS, PROTOCOL_KEY, TARGET_KEY, VENDOR_KEY, CATALOG_KEY, LOT_KEY, REAGENT_AMOUNT_KEY,
+                BEAD_AMOUNT_KEY, CHROMATIN_AMOUNT_KEY]
+
 # Rule names reported by the cleaning gate.
 SAMPLE_RULES = ("vendor", "catalog_id", "lot_number", "protocol", "reagent_amount",
                 "beads_amount", "chromatin_amount", "missing_capture")
@@ -121,6 +124,8 @@ CLEAN_COLUMNS = ["sample_id", "sample_name", "sex", "center", "experiment", "pro
                  "vendor", "catalog_id", "lot_number", "reagent_amount", "reagent_value",
                  "reagent_unit", "beads_amount", "beads_value", "beads_unit", "chromatin_amount",
                  "chromatin_value", "chromatin_unit"]
+#: What cleaning makes of a record; the other columns come from the listing.
+VERSIONED_COLUMNS = [c for c in CLEAN_COLUMNS if c not in ("sample_id", "sample_name", "center", "experiment")]
 
 
 def project_clean_samples(df: DataFrame, *extra: str) -> DataFrame:
@@ -159,6 +164,32 @@ def clean_samples(spark: SparkSession, data_dir: str) -> DataFrame:
                            CLEAN_COLUMNS, ["sample_id", "errors"])
 
 
+def sample_versions(listing: DataFrame, records: DataFrame) -> DataFrame:
+    """Versions of each listed ChIP sample: its cleaned columns and the time span in which they were current.
+
+    Every capture is cleaned on its own. One that gives the same as the capture
+    before starts no version, so copies of a capture add nothing. A capture
+    that breaks a rule has no cleaned columns. Captures without a time can't be
+    placed and are left out.
+    """
+    index = captures.distinct_samples(captures.chip_sample_index(listing))
+    parsed = with_attribute_map(records.where("captured_at is not null").select("sample_id", "captured_at", "body"))
+    cleaned = flag_samples(index.join(parsed.drop("body"), "sample_id"), keep=("captured_at",))
+    accepted = F.size("errors") == 0
+    state = F.struct(accepted.alias("accepted"), *[F.when(accepted, F.col(c)).alias(c) for c in VERSIONED_COLUMNS])
+    in_time = Window.partitionBy("sample_id").orderBy("captured_at")
+    states = cleaned.select("sample_id", "captured_at", state.alias("state"))
+    starts = states.withColumn("_before", F.lag("state").over(in_time)).where(~F.col("state").eqNullSafe(F.col("_before")))
+    return starts.select("sample_id", F.col("captured_at").alias("valid_from"),
+                         F.lead("captured_at").over(in_time).alias("valid_to"), "state.*")
+
+
+def clean_sample_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each cleaned sample, written once; reports can be built from it as of any date."""
+    return publish(spark, "clean-sample-history", sample_versions(
+        read_sample_index(spark, data_dir), read_capture(spark, data_dir, "sample_records")))
+
+
 def quarantined_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Samples rejected by the cleaning rules with their sorted 'rule=value' entries."""
     _, rejected = clean_samples_from(raw_sample_table(spark, data_dir))

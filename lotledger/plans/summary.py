@@ -10,6 +10,7 @@ from lotledger.operators import summary as SM
 from lotledger.operators import validations as V
 from lotledger.operators.citations import parsed_search_pages, product_citations
 from lotledger.operators.captures import latest_validation_captures as latest_captures
+from lotledger.operators.pages import parse_validation_pages
 from lotledger.plans.samples import clean_sample_table, clean_samples_from, raw_samples_from
 from lotledger.plans.validations import validation_test_table
 from lotledger.schemas import LOT
@@ -53,6 +54,13 @@ def usage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return SM.usage_counts(clean_sample_table(spark, data_dir))
 
 
+def mislabelled_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted samples whose experiment label, antibody target and the product's validated targets disagree."""
+    latest = latest_captures(read_capture(spark, data_dir, "validation_pages"))
+    parsed = parse_validation_pages(latest.select("capture_id", "crawl_id", "page_no", "body"))
+    return SM.mislabelled_samples(clean_sample_table(spark, data_dir), V.product_targets(parsed))
+
+
 def cohort_lots(spark: SparkSession, data_dir: str, sample_name: str = R.DEFAULT_COHORT) -> DataFrame:
     """Lots used on the cohort sample type, with sample counts."""
     return SM.cohort_lots(clean_sample_table(spark, data_dir), sample_name)

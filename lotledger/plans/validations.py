@@ -73,6 +73,11 @@ def vendor_validation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.vendor_validation_rates(validation_counts(spark, data_dir))
 
 
+def species_validation_guide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In which species and by which method each product was shown to work, by which labs, and where results conflict."""
+    return V.species_validation_guide(validation_test_table(spark, data_dir))
+
+
 def extract_reagent_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw reagent header of every captured validation page."""
     return V.extract_reagent_headers(_pages(spark, data_dir).select(

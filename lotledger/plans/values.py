@@ -43,6 +43,11 @@ def merge_repeated_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.merge_repeated_attributes(newest_attributes(spark, data_dir))
 
 
+def attribute_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every attribute key of the sample records: use, commonest value, and keys that differ only in spelling."""
+    return A.attribute_profile(newest_attributes(spark, data_dir), S.CLEANED_KEYS)
+
+
 def widen_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chosen attribute keys as columns, one row per captured sample."""
     return A.widen_attributes(newest_attributes(spark, data_dir), ATTRIBUTE_KEYS, {"Sex": "sex_upper"})
