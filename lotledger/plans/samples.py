@@ -175,13 +175,14 @@ def sample_versions(listing: DataFrame, records: DataFrame) -> DataFrame:
     index = captures.distinct_samples(captures.chip_sample_index(listing))
     parsed = with_attribute_map(records.where("captured_at is not null").select("sample_id", "captured_at", "body"))
     cleaned = flag_samples(index.join(parsed.drop("body"), "sample_id"), keep=("captured_at",))
-    accepted = F.size("errors") == 0
-    state = F.struct(accepted.alias("accepted"), *[F.when(accepted, F.col(c)).alias(c) for c in VERSIONED_COLUMNS])
+    # One struct, NULL for a rejected capture: the rules stand once in the plan.
+    state = F.when(F.size("errors") == 0, F.struct(*VERSIONED_COLUMNS))
     in_time = Window.partitionBy("sample_id").orderBy("captured_at")
-    states = cleaned.select("sample_id", "captured_at", state.alias("state"))
+    states = cleaned.select("sample_id", "captured_at", F.struct(state.alias("row")).alias("state"))
     starts = states.withColumn("_before", F.lag("state").over(in_time)).where(~F.col("state").eqNullSafe(F.col("_before")))
     return starts.select("sample_id", F.col("captured_at").alias("valid_from"),
-                         F.lead("captured_at").over(in_time).alias("valid_to"), "state.*")
+                         F.lead("captured_at").over(in_time).alias("valid_to"),
+                         F.col("state.row").isNotNull().alias("accepted"), "state.row.*")
 
 
 def clean_sample_history(spark: SparkSession, data_dir: str) -> DataFrame:
