@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotledger.functions.text import once
 from lotledger.session import materialize
 
 #: Order of the kinds in all lists.
@@ -56,11 +57,6 @@ def _valid(kind: str, value: Column) -> Column:
             "phone": F.length(digits).between(8, 15)}[kind]
 
 
-def _once(value: Column, use) -> Column:
-    """``use(value)`` with the value worked out once, however often ``use`` refers to it."""
-    return F.get(F.transform(F.array(value), use), 0)
-
-
 def _spans(text: Column, kind: str, pattern: Column) -> Column:
     """All matches with their places in characters and the text near them, from what lies between them."""
     def every(parts):
@@ -85,7 +81,7 @@ def _spans(text: Column, kind: str, pattern: Column) -> Column:
             return F.struct(F.lit(kind).alias("kind"), first.alias("start"), (first + F.length(value)).alias("end"),
                             value.alias("value"), near.alias("near"))
         return F.transform(every(parts), span)
-    return _once(_once(F.struct(F.split(text, pattern, -1).alias("between"),
+    return once(once(F.struct(F.split(text, pattern, -1).alias("between"),
                                 F.regexp_extract_all(text, pattern, F.lit(0)).alias("found")), with_starts), spans)
 
 

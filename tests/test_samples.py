@@ -110,3 +110,25 @@ def test_rule_violations_size_the_quarantine(spark, sf001):
         for rule in {e.split("=", 1)[0] for e in errors}:
             want[rule] = want.get(rule, 0) + 1
     assert {r.rule: r.n_samples for r in S.sample_rule_violations(spark, sf001).collect()} == want
+
+
+def _optimized(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_records_are_parsed_once_and_rules_stand_once(spark):
+    from lotledger.functions.text import WS_CHARS, strip
+    from lotledger.operators.attributes import with_attribute_map
+    from lotledger.plans.samples import clean_samples_from
+    tag = "!Sample_characteristics_ch1 = "
+    body = f" {tag}a: 1\u3000\n{tag}b:\x1c2:3\n{tag}a:\n{tag}c\r\n{tag} \nx{tag}d: 4\n{tag}a: 5"
+    parsed = with_attribute_map(spark.createDataFrame([(body,), (None,), ("",)], "body string"))
+    assert [r.attributes for r in parsed.collect()] == [{"a": "1\n\n5", "b": "2:3", "c": ""}, None, {}]
+    assert _optimized(parsed).count("split(body") == 1
+    padded = spark.createDataFrame([(f"{c}a{c}b{c}",) for c in WS_CHARS] + [(WS_CHARS,)], "t string")
+    assert [r[0] for r in padded.select(strip("t")).collect()] == [f"a{c}b" for c in WS_CHARS] + [""]
+    assert all(chr(i).isspace() == (chr(i) in WS_CHARS) for i in range(0x10000))
+    raw = spark.createDataFrame([], "sample_id string, sample_name string, center string, experiment string, "
+                                    "attributes map<string,string>")
+    filters = [line for line in _optimized(clean_samples_from(raw)[0]).splitlines() if "Filter" in line]
+    assert not any("regexp_replace" in line for line in filters)
