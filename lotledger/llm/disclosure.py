@@ -28,10 +28,8 @@ KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
 #: Characters on each side of an entity that are its context.
 NEAR_CHARS = 100
-#: Contexts in which a term must stand with an entity.
+#: Different contexts in which a term must stand with an entity.
 LEAST_CONTEXTS = 3
-#: Of all words in an entity's contexts, at least this share must be different ones. Copies have far fewer.
-VARIED = 0.5
 #: Shares of an entity's information from which a term is generalised, and removed.
 GENERALISED_FROM, REMOVED_FROM = 0.9, 0.97
 
@@ -107,9 +105,8 @@ def revealing_terms(spark: SparkSession, docs: DataFrame) -> DataFrame:
     terms = F.filter(_words(F.regexp_replace("near", rf"\A{_WORD}|{_WORD}\z", "")), lambda t: F.length(t) >= 3)
     pairs = entities.withColumn("term", F.explode(terms)).groupBy("kind", "value", "term").agg(F.count("*").alias("together"))
     contexts = entities.groupBy("kind", "value").agg(F.count("*").alias("contexts")).where(F.col("contexts") >= LEAST_CONTEXTS)
-    varied = pairs.groupBy("kind", "value").agg((F.count("*") / F.sum("together")).alias("varied")).where(F.col("varied") >= VARIED)
-    often = materialize(spark, pairs.where(F.col("together") >= LEAST_CONTEXTS).join(contexts, ["kind", "value"]).join(
-        varied, ["kind", "value"]), "terms-near-entities")
+    often = materialize(spark, pairs.where(F.col("together") >= LEAST_CONTEXTS).join(contexts, ["kind", "value"]),
+                        "terms-near-entities")
     candidates = materialize(spark, often.select("term").distinct(), "candidate-terms")
     if candidates.isEmpty():
         return candidates.withColumn("share", F.lit(0.0))

@@ -65,3 +65,17 @@ def test_terms_that_reveal_an_entity(spark):
     assert got[texts[0]][1].count("[email]") == 1 and "zeb@" not in got[texts[0]][1] and got[None][1] is None
     empty = di.find_disclosures(spark, docs.where("doc_id < 0"))
     assert empty.count() == 0
+
+
+def test_terms_beside_a_frequent_entity(spark):
+    # However often an address occurs, and however few different words there are, the name beside it reveals it.
+    rng = random.Random(3)
+    common = ["".join(rng.choice("abcdefgh") for _ in range(4)) for _ in range(60)]
+
+    def words(n):
+        return " ".join(rng.choice(common) for _ in range(n))
+    texts = [f"{words(30)} Zebulon wrote from zeb@mail.example.org {words(30)}" for _ in range(150)]
+    texts += [f"wrote {words(60)} from me" for _ in range(1500)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    terms = {r.term for r in di.revealing_terms(spark, docs).collect()}
+    assert terms == {"zebulon"}
