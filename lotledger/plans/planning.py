@@ -54,10 +54,13 @@ def reagent_buying_guide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vendor_alias_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each vendor spelling that cleaning rejects, the known vendor it most resembles."""
-    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
     pages = captures.latest_validation_captures(read_capture(spark, data_dir, "validation_pages"))
     on_pages = parse_validation_pages(pages.select("capture_id", "crawl_id", "page_no", "body"))
-    in_samples = newest_attributes(spark, data_dir).select(
-        F.try_element_at("attributes", F.lit(VENDOR_KEY)).alias("raw_vendor"), one.alias("n_samples"),
-        none.alias("n_pages"))
-    return P.suggest_vendors(in_samples.union(on_pages.select("vendor", none, one)))
+    # Samples are counted on their own, or the few bytes of all pages would be parsed in one task beside theirs.
+    none = F.lit(0).cast("long")
+    in_samples = newest_attributes(spark, data_dir).groupBy(
+        F.try_element_at("attributes", F.lit(VENDOR_KEY)).alias("raw_vendor")).agg(F.count(F.lit(1)).alias("n_samples"))
+    spellings = in_samples.withColumn("n_pages", none).union(on_pages.select("vendor", none, F.lit(1).cast("long")))
+    counted = spellings.groupBy("raw_vendor").agg(F.sum("n_samples").alias("n_samples"), F.sum("n_pages").alias("n_pages"))
+    # Written first: the check for known vendors would otherwise be moved to every sample, before they are counted.
+    return P.suggest_vendors(materialize(spark, counted, "vendor-spellings"))
