@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from lotledger.operators import captures
 from lotledger.operators import validations as V
-from lotledger.plans.samples import CLEAN_COLUMNS, clean_samples_from, raw_samples_from
+from lotledger.plans.samples import CLEAN_COLUMNS, CLEANED_KEYS, clean_samples_from, raw_samples_from
 from lotledger.schemas import CLEAN_SAMPLES, VALIDATION_TABLE
 from lotledger.sources.versioned import commit_version, current_version, read_version
 
@@ -79,7 +79,7 @@ def upsert_clean_samples(spark: SparkSession, table_dir: str, listing: DataFrame
     latest = captures.latest_sample_captures(batch).select(
         "sample_id", "captured_at", "body", F.sha2(F.col("body"), 256).alias("digest"))
     if expected is None:
-        clean, rejected = clean_samples_from(raw_samples_from(listing, batch))
+        clean, rejected = clean_samples_from(raw_samples_from(listing, batch, keys=CLEANED_KEYS))
         commit_version(spark, table_dir, {
             "clean": clean, "quarantine": rejected,
             "captures": latest.select("sample_id", "captured_at", "digest")}, expected)
@@ -90,7 +90,8 @@ def upsert_clean_samples(spark: SparkSession, table_dir: str, listing: DataFrame
         return current
     index = captures.distinct_samples(captures.chip_sample_index(listing)).join(
         moved.select("sample_id"), "sample_id", "left_semi")
-    clean, rejected = clean_samples_from(raw_samples_from(index, moved.select("sample_id", "captured_at", "body")))
+    clean, rejected = clean_samples_from(raw_samples_from(
+        index, moved.select("sample_id", "captured_at", "body"), keys=CLEANED_KEYS))
     ids = moved.select("sample_id")
     parts = {
         "clean": current["clean"].join(ids, "sample_id", "left_anti").unionByName(clean.select(*CLEAN_COLUMNS)),

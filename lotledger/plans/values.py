@@ -28,7 +28,7 @@ def newest_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _distinct_values(spark, data_dir, *keys: str) -> DataFrame:
-    attrs = newest_attributes(spark, data_dir)
+    attrs = A.newest_attributes(read_capture(spark, data_dir, "sample_records"), list(keys))
     return attrs.select(*[F.try_element_at("attributes", F.lit(k)).alias(f"_v{i}")
                           for i, k in enumerate(keys)]).distinct()
 
@@ -138,7 +138,7 @@ def lot_first_release(spark: SparkSession, data_dir: str) -> DataFrame:
     # The release date is read from the same newest record the cleaning uses,
     # so the records are shuffled once.
     raw = S.raw_samples_from(read_sample_index(spark, data_dir),
-                             read_capture(spark, data_dir, "sample_records"), with_release=True)
+                             read_capture(spark, data_dir, "sample_records"), with_release=True, keys=S.CLEANED_KEYS)
     accepted = S.flag_samples(raw, keep=("public_on",)).where(F.size("errors") == 0)
     joined = accepted.dropna(subset=["vendor", "catalog_id", "lot_number"])
     return joined.groupBy("vendor", "catalog_id", "lot_number").agg(

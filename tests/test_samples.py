@@ -6,6 +6,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from lotledger.operators.attributes import characteristic_entries, with_attribute_map
 from lotledger.plans import samples as S
 
 NON_CHIP = {"Bisulfite-Seq", "Digital genomic footprinting", "DNase hypersensitivity", "Exon array",
@@ -42,6 +43,30 @@ CLEANED = [
 ]
 
 
+def test_filters_do_not_repeat_the_cleaning_rules(spark):
+    raw = spark.createDataFrame([("GSM1", "liver", "H3K4me3", "UCSD", {"chip_antibody_provider": "CST"})],
+                                "sample_id string, sample_name string, experiment string, center string, "
+                                "attributes map<string, string>")
+    clean, _ = S.clean_samples_from(raw)
+    keyed = clean.dropna(subset=["target", "vendor", "catalog_id", "lot_number"])
+    plan = keyed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Cell Signalling") == 1
+
+
+def test_characteristic_lines(spark):
+    # Made-up lines with odd white space, colons and line ends.
+    tag = "!Sample_characteristics_ch1 = "
+    body = (f"{tag}a: 1 \r\n\u2003{tag} b :\t2: 3\u00a0\nx {tag}c: 4\n{tag}\t\n{tag}no colon  \n{tag}d:\n\n"
+            f"{tag}e: one\rtwo\n{tag}a:5\n{tag}\U0001f600: \U0001f600\n{tag}:")
+    df = spark.createDataFrame([(body,), (None,), ("",)], "body string")
+    whole, none, empty = (r[0] for r in df.select(characteristic_entries("body")).collect())
+    assert [tuple(e) for e in whole] == [("a", "1"), (" b ", "2: 3"), ("no colon", ""), ("d", ""), ("e", "one\rtwo"),
+                                         ("a", "5"), ("\U0001f600", "\U0001f600"), ("", "")]
+    assert none is None and empty == []
+    chosen = with_attribute_map(df, keys=["a", "d"]).collect()
+    assert [r.attributes for r in chosen] == [{"a": "1\n5", "d": ""}, None, {}]
+
+
 def test_clean_samples_small(spark):
     ids = [f"GSM{i}" for i in range(len(CLEANED))]
     listing = spark.createDataFrame([(i, "H9 cell line", "H3K4me3", "", "UCSD") for i in ids],
