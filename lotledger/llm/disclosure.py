@@ -97,6 +97,16 @@ def _words(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_WORD), F.lit(0)))
 
 
+def texts_with(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """(term, texts): in how many texts each of the distinct ``terms`` stands.
+
+    Words are counted before they meet the terms, so the join holds one row
+    for each term and not one for each of its texts.
+    """
+    words = docs.select(F.explode(_words(F.col("text"))).alias("term"))
+    return words.groupBy("term").agg(F.count("*").alias("texts")).join(terms, "term")
+
+
 def revealing_terms(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """(term, share): terms of the texts and the largest share of an entity's information that each reveals."""
     entities = docs.select(F.explode(personal_data(F.col("text"))).alias("e")).select("e.kind", "e.value", "e.near").distinct()
@@ -111,11 +121,9 @@ def revealing_terms(spark: SparkSession, docs: DataFrame) -> DataFrame:
     if candidates.isEmpty():
         return candidates.withColumn("share", F.lit(0.0))
     n = docs.count()
-    texts_with = docs.select(F.explode(_words(F.col("text"))).alias("term")).join(candidates, "term").groupBy("term").agg(
-        F.count("*").alias("texts"))
     information = -F.log(F.least(F.col("contexts") / F.lit(n), F.lit(0.5)))
     share = 1 + F.log(F.least(F.col("together") / F.col("texts"), F.lit(1.0))) / information
-    return materialize(spark, often.join(texts_with, "term").groupBy("term").agg(F.max(share).alias("share")).where(
+    return materialize(spark, often.join(texts_with(docs, candidates), "term").groupBy("term").agg(F.max(share).alias("share")).where(
         F.col("share") >= GENERALISED_FROM), "revealing-terms")
 
 

@@ -79,3 +79,11 @@ def test_terms_beside_a_frequent_entity(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     terms = {r.term for r in di.revealing_terms(spark, docs).collect()}
     assert terms == {"zebulon"}
+
+
+def test_words_are_counted_before_they_meet_the_terms(spark):
+    docs = spark.createDataFrame([("Anna met Bob. anna left",), ("bob and Anna",), ("nobody",), (None,)], "text string")
+    found = di.texts_with(docs, spark.createDataFrame([("anna",), ("bob",), ("carl",)], "term string"))
+    assert {tuple(r) for r in found.select("term", "texts").collect()} == {("anna", 2), ("bob", 2)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("Aggregate")
