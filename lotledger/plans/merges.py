@@ -21,8 +21,10 @@ from pyspark.sql import types as T
 
 from lotledger.operators import captures
 from lotledger.operators import validations as V
-from lotledger.plans.samples import CLEAN_COLUMNS, CLEANED_KEYS, clean_samples_from, raw_samples_from
+from lotledger.operators.quality import enforce_rules
+from lotledger.plans.samples import CLEANED_KEYS, checked_samples, raw_samples_from
 from lotledger.schemas import CLEAN_SAMPLES, VALIDATION_TABLE
+from lotledger.session import materialize
 from lotledger.sources.versioned import commit_version, current_version, read_version
 
 SAMPLE_CAPTURES = T.StructType([T.StructField("sample_id", T.StringType()),
@@ -76,29 +78,25 @@ def upsert_clean_samples(spark: SparkSession, table_dir: str, listing: DataFrame
     samples; every other row is carried over. Returns the current version.
     """
     expected = current_version(spark, table_dir)
-    latest = captures.latest_sample_captures(batch).select(
-        "sample_id", "captured_at", "body", F.sha2(F.col("body"), 256).alias("digest"))
-    if expected is None:
-        clean, rejected = clean_samples_from(raw_samples_from(listing, batch, keys=CLEANED_KEYS))
-        commit_version(spark, table_dir, {
-            "clean": clean, "quarantine": rejected,
-            "captures": latest.select("sample_id", "captured_at", "digest")}, expected)
-        return read_clean_samples(spark, table_dir)
     current = read_clean_samples(spark, table_dir)
-    moved = _newer(latest, current["captures"], ["sample_id"], ["captured_at", "digest"])
-    if moved.isEmpty():
-        return current
-    index = captures.distinct_samples(captures.chip_sample_index(listing)).join(
-        moved.select("sample_id"), "sample_id", "left_semi")
-    clean, rejected = clean_samples_from(raw_samples_from(
-        index, moved.select("sample_id", "captured_at", "body"), keys=CLEANED_KEYS))
-    ids = moved.select("sample_id")
-    parts = {
-        "clean": current["clean"].join(ids, "sample_id", "left_anti").unionByName(clean.select(*CLEAN_COLUMNS)),
-        "quarantine": current["quarantine"].join(ids, "sample_id", "left_anti").unionByName(rejected),
-        "captures": current["captures"].join(ids, "sample_id", "left_anti").unionByName(
-            moved.select("sample_id", "captured_at", "digest")),
-    }
+    index = captures.distinct_samples(captures.chip_sample_index(listing))
+    # The newest capture of each sample is found by its time and digest; record bodies stay where they are read.
+    moved = captures.newest_per_key(batch.select("sample_id", "captured_at", F.sha2("body", 256).alias("digest")),
+                                    ["sample_id"], ["captured_at", "digest"], [], count_as=None)
+    if current is not None:
+        # Written first: every part of the new version leaves out these samples.
+        moved = materialize(spark, _newer(moved, current["captures"], ["sample_id"], ["captured_at", "digest"]),
+                            "moved-samples")
+        if moved.isEmpty():
+            return current
+        ids = moved.select("sample_id")
+        index, batch = (table.join(ids, "sample_id", "left_semi") for table in (index, batch))
+    # Written first: the table and its quarantine would each clean all samples.
+    checked = materialize(spark, checked_samples(raw_samples_from(index, batch, keys=CLEANED_KEYS)), "checked-samples")
+    accepted, rejected = enforce_rules(checked, "quarantine")
+    parts = {"clean": accepted, "quarantine": rejected.select("sample_id", "errors"), "captures": moved}
+    if current is not None:
+        parts = {name: current[name].join(ids, "sample_id", "left_anti").unionByName(rows) for name, rows in parts.items()}
     commit_version(spark, table_dir, parts, expected)
     return read_clean_samples(spark, table_dir)
 

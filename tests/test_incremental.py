@@ -183,3 +183,30 @@ def test_second_writer_from_the_same_version_is_refused(spark):
         patch.setattr(versioned, "_sequences", lambda *_: [])  # the other writer looked before the commit
         versioned.commit_version(spark, table, {"rows": rows}, None)
     assert versioned.committed_versions(spark, table) == [first]
+
+
+def test_a_batch_is_cleaned_once(spark, monkeypatch):
+    # Made-up listing and records for the test.
+    listing = spark.createDataFrame([("GSM1", "liver", "H3K4me3", None, "UCSD"), ("GSM2", "liver", "H3K4me3", None, "UCSD")],
+                                    "sample_id string, sample_name string, experiment string, na_accession string, center string")
+    line = "!Sample_characteristics_ch1 = chip_antibody_provider: "
+    records = spark.createDataFrame([("GSM1", "2014-01-01", line + "CST"), ("GSM2", "2014-01-01", line + "unheard of"),
+                                     ("GSM2", "2014-02-01", line + "Abcam")],
+                                    "sample_id string, captured_at string, body string").withColumn(
+        "captured_at", F.col("captured_at").cast("timestamp"))
+    plans = []
+    commit = merges.commit_version
+
+    def watched(session, table_dir, parts, expected):
+        plans.extend(part._jdf.queryExecution().optimizedPlan().toString() for part in parts.values())
+        return commit(session, table_dir, parts, expected)
+    monkeypatch.setattr(merges, "commit_version", watched)
+    table_dir = new_work_dir(spark, "cleaned-once")
+    old = merges.upsert_clean_samples(spark, table_dir, listing, records.where("captured_at < '2014-01-15'"))
+    assert [r.sample_id for r in old["quarantine"].collect()] == ["GSM2"]
+    new = merges.upsert_clean_samples(spark, table_dir, listing, records.where("captured_at > '2014-01-15'"))
+    assert {(r.sample_id, r.vendor) for r in new["clean"].collect()} == {
+        ("GSM1", "Cell Signaling Technology"), ("GSM2", "Abcam")}
+    assert new["quarantine"].isEmpty()
+    # No part of a version holds the cleaning rules, which name the vendors.
+    assert len(plans) == 6 and not any("Cell Signalling" in plan for plan in plans)
