@@ -210,3 +210,20 @@ def test_a_batch_is_cleaned_once(spark, monkeypatch):
     assert new["quarantine"].isEmpty()
     # No part of a version holds the cleaning rules, which name the vendors.
     assert len(plans) == 6 and not any("Cell Signalling" in plan for plan in plans)
+
+
+def test_a_larger_changelog_is_read_by_more_tasks(spark):
+    from lotledger.streaming.changelog import newest_entries
+    path = new_work_dir(spark, "entries")
+    # Made-up entries: two batches that hold the same keys.
+    for batch in (0, 1):
+        spark.range(0, 1000, 1, 10).selectExpr("cast(id as string) as sample_id", f"{batch} as value",
+                                               f"cast({batch} as long) as batch_id").write.mode("append").parquet(path)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1KB")
+    try:
+        newest = newest_entries(spark.read.parquet(path), ["sample_id"])
+        assert newest.rdd.getNumPartitions() >= 20
+        assert newest.where("value = 1").count() == newest.count() == 1000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
