@@ -157,3 +157,24 @@ def test_records_are_parsed_once_and_rules_stand_once(spark):
                                     "attributes map<string,string>")
     filters = [line for line in _optimized(clean_samples_from(raw)[0]).splitlines() if "Filter" in line]
     assert not any("regexp_replace" in line for line in filters)
+
+
+def test_lines_are_parsed_in_batches(spark):
+    # Made-up records: some without lines, some with keys that repeat.
+    tag = "!Sample_characteristics_ch1 = "
+    want = {i: {f"k{j}": "\n".join(str(v) for v in range(i % 7) if v % 3 == j) for j in range(min(3, i % 7))} for i in range(1200)}
+    rows = [(i, "".join(f"{tag}k{v % 3}: {v}\nfree text\n" for v in range(i % 7))) for i in want]
+    parsed = with_attribute_map(spark.createDataFrame(rows, "id long, body string"))
+    assert {r.id: r.attributes for r in parsed.collect()} == want
+    assert "regexp_extract" not in _optimized(parsed)
+
+
+def test_cleaning_steps_copy_few_columns(spark):
+    raw = spark.createDataFrame([], "sample_id string, sample_name string, center string, experiment string, "
+                                    "attributes map<string,string>")
+    node, widths = S.flag_samples(raw)._jdf.queryExecution().optimizedPlan(), []
+    while node.children().size():
+        if node.nodeName() == "Generate":
+            widths.append(node.output().size())
+        node = node.children().apply(0)
+    assert len(widths) > 2 and max(widths[1:]) <= 16
