@@ -178,3 +178,14 @@ def test_cleaning_steps_copy_few_columns(spark):
             widths.append(node.output().size())
         node = node.children().apply(0)
     assert len(widths) > 2 and max(widths[1:]) <= 16
+
+
+def test_usage_entries_leave_bodies_in_front_of_the_join(spark):
+    from lotledger.streaming.jobs import usage_entries
+    listing = spark.createDataFrame([], "sample_id string, sample_name string, experiment string, na_accession string, "
+                                        "center string")
+    records = spark.createDataFrame([], "sample_id string, captured_at timestamp, body string")
+    node = usage_entries(listing, records)._jdf.queryExecution().analyzed()
+    while node.nodeName() != "Join":
+        node = node.children().apply(0)
+    assert "body" not in [node.left().output().apply(i).name() for i in range(node.left().output().size())]
